@@ -1,6 +1,7 @@
 """Shared column expressions."""
 
 from brewlens.functions.columns import (
+    AMOUNT,
     MONEY,
     SPAN_END,
     SPAN_LAST_DAY,
@@ -22,7 +23,7 @@ from brewlens.functions.columns import (
 )
 
 __all__ = [
-    "MONEY", "SPAN_END", "SPAN_LAST_DAY", "SPAN_START", "YEAR_END", "YEAR_START", "day", "discount",
+    "AMOUNT", "MONEY", "SPAN_END", "SPAN_LAST_DAY", "SPAN_START", "YEAR_END", "YEAR_START", "day", "discount",
     "growth", "in_period", "month_index", "month_start", "money", "net_amount", "open_on", "ratio", "ts",
     "zero_if_null",
 ]
