@@ -79,3 +79,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+
+    Used where a plan is read by several jobs (for example, to size buckets and then
+    to use them), so the upstream work runs once and lineage stays short if an
+    executor is lost.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
