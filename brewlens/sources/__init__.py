@@ -1,5 +1,15 @@
-"""Raw-table schemas, readers and report writers."""
+"""Raw-table schemas, readers, and the writers of maintained tables and reports."""
 
+from brewlens.sources.store import (
+    latest_version,
+    read_partitions,
+    read_version,
+    write_partitions,
+    write_version,
+)
 from brewlens.sources.tables import SCHEMAS, CafeTables, SchemaMismatch, as_tables, conform, read_table
 
-__all__ = ["SCHEMAS", "CafeTables", "SchemaMismatch", "as_tables", "conform", "read_table"]
+__all__ = [
+    "SCHEMAS", "CafeTables", "SchemaMismatch", "as_tables", "conform", "latest_version", "read_partitions",
+    "read_table", "read_version", "write_partitions", "write_version",
+]
