@@ -34,8 +34,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Clusters name a folder every executor can reach. Only when the setting is absent
-    (a bare local session) a private temporary folder is created and registered.
+    Clusters name a folder every executor can reach. Only a local session without the
+    setting gets a private temporary folder; elsewhere a missing setting is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -45,9 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             current = None
         if current:
             root = current
-        else:
+        elif spark.conf.get("spark.master", "").startswith("local"):
             root = tempfile.mkdtemp(prefix="brewlens-")
             spark.conf.set(CHECKPOINT_CONF, root)
+        else:
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
