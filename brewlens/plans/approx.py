@@ -109,8 +109,8 @@ def daily_heavy_hitter_products(
     t = as_tables(spark, data)
     lines = current_lines(t.pos_lines, start, end).where(F.col("quantity") > 0)
     per = lines.groupBy("sale_date", "product_id").agg(F.sum("quantity").alias("units"))
-    total = F.sum("units").over(Window.partitionBy("sale_date"))
-    return per.where(F.col("units").cast("double") >= F.lit(share) * total.cast("double")).select(
+    day_units = per.withColumn("day_units", F.sum("units").over(Window.partitionBy("sale_date")))
+    return day_units.where(F.col("units").cast("double") >= F.lit(share) * F.col("day_units").cast("double")).select(
         "sale_date", "product_id", F.col("units").cast("bigint").alias("units_est")
     )
 
