@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a measured size.
+
+A broadcast join ships one side whole to every task, so it is only safe when that side
+is known to be small. ``broadcast_if_small`` counts the side first (a cheap job on a
+dimension table) and marks it for broadcast only under the bound; above it, the join
+stays a shuffle join, which is correct at any size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows under which a dimension side is shipped to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df``
+    unchanged so the planner picks a shuffle join."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
