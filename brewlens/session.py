@@ -47,7 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = current
         elif spark.conf.get("spark.master", "").startswith("local"):
             root = tempfile.mkdtemp(prefix="brewlens-")
-            spark.conf.set(CHECKPOINT_CONF, root)
         else:
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     try:
