@@ -10,12 +10,15 @@ those linked through others, form a component.
    sketches share at least ``least_overlap`` values, so each class needs a place only on
    the lists of its rarest values, as many as that bound requires. Values that many
    documents share stay out of the lists unless a sketch has little else.
-3. On each list, every class is first compared with one member, the hub. Groups of
-   near copies then fall into one component without pairing their members with each
-   other. After that, only classes on one list that are still in different components are
-   compared, all of them, so no link between components is lost.
-4. A pair is compared by its union sketch, the ``k`` smallest values of both, and those
-   that may reach the threshold are confirmed on their full shingle sets.
+3. Lists with the same smallest member are one block, so any two classes that share a list
+   meet in a block, mostly in one. Within it, common retained values are counted and the
+   union sketch (the ``k`` smallest values of both) tells which classes may have a partner.
+4. For these the full shingle sets are compared exactly. A block returns its components, not
+   its pairs, so its output never exceeds its members.
+
+Blocks over ``BLOCK`` members are split. Members of different parts meet only if the first
+round has left one of them outside the component of the block's first member; a large group
+of near copies is thus never paired with itself.
 
 The sketches can miss a pair at the threshold with a probability below one in 10**8; sets of
 up to 0.8 k shingles are compared without any such chance. Texts without words are linked
@@ -26,9 +29,10 @@ its own component is null if no linked row has an id.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +45,8 @@ from brewlens.llm.words import shingle_set
 
 SKETCH = 64
 MISS = 1e-8
-HUB_ROUNDS = 6
+BLOCK = 2000
+COLUMNS = 4096
 
 
 def least_overlap(k: int, percent: int) -> int:
@@ -63,18 +68,21 @@ def _signature(shingles: np.ndarray) -> tuple[int, int]:
 
 def _sketches(docs: DataFrame, n: int, k: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(t, n) for t in batch.column(1).to_pylist()]
-            signs = np.array([_signature(s) for s in sets], np.int64).reshape(-1, 2)
+        for part in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+            sizes, signs, heads = [], [], []
+            for text in part.column(2).to_pylist():
+                found = shingle_set(text, n)
+                sizes.append(len(found))
+                signs.append(_signature(found))
+                heads.append(found[:k].view(np.int64).copy())
+            a, b = np.array(signs, np.int64).T
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(signs[:, 0]), pa.array(signs[:, 1]),
-                    pa.array([s[:k].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n_shingles", "sign_a", "sign_b", "sketch"],
+                [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(heads, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "sign_a", "sign_b", "sketch"],
             )
 
-    return docs.mapInArrow(work, f"doc_id {docs.dtypes[0][1]}, n_shingles long, sign_a long, sign_b long, sketch array<long>")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    return rows.mapInArrow(work, f"doc_id {docs.dtypes[0][1]}, text_key long, n_shingles long, sign_a long, sign_b long, sketch array<long>")
 
 
 def _lists(classes: DataFrame, k: int, percent: int) -> DataFrame:
@@ -92,88 +100,103 @@ def _lists(classes: DataFrame, k: int, percent: int) -> DataFrame:
     )
 
 
-def _may_link(k: int, percent: int):
-    """Filters pairs by their union sketches."""
-    bound = least_overlap(k, percent)
-
-    @F.pandas_udf("boolean")
-    def test(a, b):
-        import pandas as pd
-
-        out = []
-        for x, y in zip(a, b):
-            both, counts = np.unique(np.concatenate((x, y)).view(np.uint64), return_counts=True)
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets have in common, as a matrix."""
+    values, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    keep = uses[column] > 1
+    row, column = row[keep], (np.cumsum(uses > 1) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (low, low + COLUMNS))
+        has = np.zeros((len(sets), int(column[b - 1]) - low + 1), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        out += has @ has.T
+    np.fill_diagonal(out, 0)
+    return out
+
+
+def _may_have_partner(sketches: list[np.ndarray], sizes: np.ndarray, k: int, percent: int) -> np.ndarray:
+    """Which members of a block may be similar to another, by their union sketches."""
+    bound, found = least_overlap(k, percent), np.zeros(len(sizes), bool)
+    least = np.where(sizes * 100 <= k * percent, -(-sizes * percent // 100), bound)
+    close = np.minimum.outer(sizes, sizes) * 100 >= np.maximum.outer(sizes, sizes) * percent
+    for i, j in np.argwhere(np.triu(close & (_common(sketches) >= np.minimum.outer(least, least)), 1)):
+        if not (found[i] and found[j]):
+            both, counts = np.unique(np.concatenate((sketches[i], sketches[j])), return_counts=True)
             shared = int((counts[:k] == 2).sum())
-            whole = len(x) < k and len(y) < k and len(both) <= k
-            out.append(shared * 100 >= percent * len(both) if whole else shared >= bound)
-        return pd.Series(out, dtype=bool)
-
-    return test
-
-
-def _similar(n: int, percent: int):
-    """Confirms pairs of texts on their full shingle sets."""
-
-    @F.pandas_udf("boolean")
-    def test(a, b):
-        import pandas as pd
-
-        out, last, known = [], None, None
-        for x, y in zip(a, b):
-            if x != last:
-                last, known = x, shingle_set(x, n)
-            other = shingle_set(y, n)
-            shared = len(np.intersect1d(known, other, assume_unique=True))
-            out.append(100 * shared >= percent * (len(known) + len(other) - shared))
-        return pd.Series(out, dtype=bool)
-
-    return test
-
-
-def _texts(docs: DataFrame, classes: DataFrame, lists: DataFrame, n: int) -> DataFrame:
-    """``class, text`` of the classes on the lists. A Bloom filter keeps other texts out of
-    the shuffle; the signature then tells the rows apart for certain."""
-    listed = stored(lists.select("class").distinct().join(classes.select("class", "first_id", "sign_a", "sign_b"), "class"), "near-listed")
-    id_key = lambda c: F.xxhash64(F.col(c))
-    found = build_filter(listed.select(id_key("first_id")), listed.count())
-    near = docs.filter(filter_column(docs, found, id_key("doc_id"), repeated=False))
-
-    @F.pandas_udf("struct<sign_a: long, sign_b: long>")
-    def sign(texts):
-        import pandas as pd
-
-        return pd.DataFrame([_signature(shingle_set(t, n)) for t in texts], columns=["sign_a", "sign_b"], dtype="int64")
-
-    rows = near.withColumn("sign", sign("text")).select("text", "sign.sign_a", "sign.sign_b", F.col("doc_id").alias("first_id"))
-    match = [rows[c].eqNullSafe(listed[c]) for c in ("first_id", "sign_a", "sign_b")]
-    return rows.join(listed, match[0] & match[1] & match[2]).select("class", "text").dropDuplicates(["class"])
-
-
-def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Each member of a list with the list's hub, if they are in different components."""
-    order = F.col("class") if turn == 0 else F.xxhash64("class", F.lit(turn))
-    hubs = placed.groupBy("value").agg(F.min(F.struct(order.alias("order"), F.col("class"), F.col("component"))).alias("hub"))
-    pairs = placed.join(hubs, "value").filter(F.col("component") != F.col("hub.component"))
-    return pairs.select(F.least("class", "hub.class").alias("a"), F.greatest("class", "hub.class").alias("b")).distinct()
-
-
-def _open_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of classes that share a list but not a component."""
-    groups = placed.select("value", "component").distinct()
-    left, right = groups.withColumnRenamed("component", "ca"), groups.withColumnRenamed("component", "cb")
-    apart = left.join(right, "value").filter("ca < cb")
-    a = placed.select("value", F.col("component").alias("ca"), F.col("class").alias("a"))
-    b = placed.select("value", F.col("component").alias("cb"), F.col("class").alias("b"))
-    pairs = apart.join(a, ["value", "ca"]).join(b, ["value", "cb"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _count_open(placed: DataFrame) -> tuple[int, int]:
-    """How many pairs ``_open_pairs`` would compare, with repeats, and the lists' length."""
-    groups = placed.groupBy("value", "component").agg(F.count("*").cast("double").alias("n"))
-    lists = groups.groupBy("value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-    got = lists.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
-    return int(got[0] or 0), int(got[1] or 0)
+            whole = sizes[i] <= k and sizes[j] <= k and len(both) <= k
+            if shared * 100 >= percent * len(both) if whole else shared >= bound:
+                found[[i, j]] = True
+    return found
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of a block the first one in its component, by exact similarity."""
+    sizes, shared = np.array([len(s) for s in sets], float), _common(sets)
+    near = 100 * shared >= percent * (np.add.outer(sizes, sizes) - shared)
+    np.fill_diagonal(near, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(near, first, len(sets)).min(1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _by_block(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Deal rows out by block, and apply ``work`` to each block as a whole."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            key = rest[keys].to_numpy()
+            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1)]
+            done = [work(rest.iloc[a:b]) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+            if done:
+                yield pd.concat(done, ignore_index=True)
+            rest = rest.iloc[cuts[-1] :]
+        if rest is not None and len(rest) > 1:
+            yield work(rest)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+
+
+def _texts(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """``class, text`` of the members. A Bloom filter keeps other texts out of the shuffle."""
+    asked = stored(members.select("class").distinct().join(classes.select("class", "first"), "class").select("class", "first.*"), "near-asked")
+    key = F.xxhash64("doc_id", "text_key")
+    found = build_filter(asked.select(key), asked.count())
+    rows = docs.withColumn("text_key", F.xxhash64("text"))
+    rows = rows.filter(filter_column(docs, found, key, repeated=False))
+    match = rows["doc_id"].eqNullSafe(asked["doc_id"]) & (rows["text_key"] == asked["text_key"])
+    return rows.join(asked, match).select("class", "text")
+
+
+def _blocks(lists: DataFrame) -> DataFrame:
+    """``hub, part, parts, class``: each list's members under its smallest one."""
+    hubs = lists.groupBy("value").agg(F.min("class").alias("hub"))
+    members = lists.join(hubs, "value").select("hub", "class").distinct()
+    parts = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    own = F.array(F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
+    part = F.when(F.col("class") == F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
+    return members.join(parts, "hub").select("hub", F.explode(part).alias("part"), "parts", "class")
+
+
+def _across(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Blocks for members of split ones that are not yet linked with their hub: each part's
+    with every other part."""
+    split = members.filter("parts > 1").join(labels, F.col("class") == F.col("node"), "left").drop("node")
+    split = split.withColumn("component", F.coalesce("component", "class"))
+    hub = split.filter("class = hub").select("hub", F.col("component").alias("main")).distinct()
+    loose = split.join(hub, "hub").filter("component <> main").select("hub", "part", "parts", "class")
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    ask = loose.select("hub", "part", others, "class").filter("part <> other")
+    have = split.select("hub", F.col("part").alias("other"), "class").join(loose.select("hub", "part").distinct(), "hub").filter("part <> other")
+    return ask.unionByName(have).distinct()
 
 
 def near_copies(
@@ -186,41 +209,35 @@ def near_copies(
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(_sketches(docs, shingle_words, sketch), "near-sketches")
     sign = ["sign_a", "sign_b", "n_shingles"]
+    first = F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_key")).alias("first")
     classes = stored(
-        rows.filter("n_shingles > 0").groupBy(*sign).agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch"))
-        .withColumn("class", F.monotonically_increasing_id()),
+        rows.filter("n_shingles > 0").groupBy(*sign).agg(first, F.first("sketch").alias("sketch")).withColumn("class", F.monotonically_increasing_id()),
         "near-classes",
     )
-    lists = stored(_lists(classes, sketch, percent), "near-lists")
-    texts = stored(_texts(docs, classes, lists, shingle_words), "near-texts")
-
-    side = lambda df, end, *cols: df.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in cols])
-    may_link, similar = _may_link(sketch, percent), _similar(shingle_words, percent)
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(side(classes, "a", "n_shingles", "sketch"), "a").join(side(classes, "b", "n_shingles", "sketch"), "b")
-        sizes = (F.least("n_shingles_a", "n_shingles_b") * 100) >= F.greatest("n_shingles_a", "n_shingles_b") * percent
-        pairs = stored(pairs.filter(sizes).filter(may_link("sketch_a", "sketch_b")).select("a", "b"), "near-pairs")
-        pairs = pairs.join(side(texts, "b", "text"), "b").join(side(texts, "a", "text"), "a")
-        return pairs.filter(similar("text_a", "text_b")).select("a", "b")
-
-    links, labels, placed = None, None, lists.withColumn("component", F.col("class"))
-    for turn in range(HUB_ROUNDS + 1):
-        left, length = _count_open(placed) if turn else (1, 0)
-        if not left:
-            break
-        last = turn == HUB_ROUNDS or left <= 8 * length
-        found = stored(confirmed(_open_pairs(placed) if last else _hub_pairs(placed, turn)), "near-links")
-        links = found if links is None else links.union(found)
-        labels = components(links, "near-components")
-        if last:
-            break
-        placed = stored(
-            lists.join(labels, F.col("class") == F.col("node"), "left").select("value", "class", F.coalesce("component", "class").alias("component")),
-            "near-placed",
-        )
-
-    named = classes.select(*sign, "class", "first_id").join(labels, F.col("class") == F.col("node"), "left")
+    members = stored(_blocks(_lists(classes, sketch, percent)), "near-blocks")
+
+    def promising(block: pd.DataFrame) -> pd.DataFrame:
+        sketches = [s.view(np.uint64) for s in block["sketch"]]
+        return block.loc[_may_have_partner(sketches, block["n_shingles"].to_numpy(), sketch, percent), kept]
+
+    def linked(block: pd.DataFrame) -> pd.DataFrame:
+        name = block["class"].to_numpy()
+        head = name[_linked([shingle_set(t, shingle_words) for t in block["text"]], percent)]
+        return pd.DataFrame({"a": name[name != head], "b": head[name != head]})
+
+    def links(found: DataFrame, keys: list[str]) -> DataFrame:
+        return stored(_by_block(found.join(_texts(docs, classes, found), "class"), keys, linked, "a long, b long"), "near-links")
+
+    kept = ["hub", "part", "parts", "class"]
+    sketched = members.join(classes.select("class", "n_shingles", "sketch"), "class")
+    found = stored(_by_block(sketched, ["hub", "part"], promising, "hub long, part int, parts int, class long"), "near-partners")
+    edges = links(found, ["hub", "part"])
+    labels = components(edges, "near-components")
+    if members.filter("parts > 1").limit(1).count():
+        more = stored(_across(members, labels), "near-across")
+        labels = components(edges.union(links(more, ["hub", "part", "other"])), "near-components")
+
+    named = classes.select(*sign, "class", F.col("first.doc_id").alias("first_id")).join(labels, F.col("class") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stored(named.join(lowest, "component").select(*sign, "component_id"), "near-names")
