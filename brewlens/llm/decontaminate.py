@@ -128,6 +128,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the ids of contaminated documents, all columns as they were."""
-    bad = contamination(docs, benchmark, id_col, text_col, **options).filter("contaminated").select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad.distinct(), docs[id_col] == F.col("bad_id"), "left_anti")
+    """``docs`` without contaminated rows, all columns as they were. Rows that share an id are
+    told apart by their texts."""
+    own = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    found = contamination(docs.select(own.alias("own"), F.col(text_col).alias("text")), benchmark, "own", "text", **options)
+    bad = found.filter("contaminated").select(F.col("doc_id.id").alias("bad_id"), F.col("doc_id.text_key").alias("text_key")).distinct()
+    return docs.join(bad, docs[id_col].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs[text_col]) == bad["text_key"]), "left_anti")

@@ -199,13 +199,8 @@ def _across(members: DataFrame, labels: DataFrame) -> DataFrame:
     return ask.unionByName(have).distinct()
 
 
-def near_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80, sketch: int = SKETCH
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
-
-    ``component_id`` is the smallest id among the documents linked with this one, itself
-    included, and ``kept`` marks the document of that id."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 5, percent: int = 80, sketch: int = SKETCH) -> DataFrame:
+    """As :func:`near_copies`, with a hash of each row's text."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(_sketches(docs, shingle_words, sketch), "near-sketches")
     sign = ["sign_a", "sign_b", "n_shingles"]
@@ -241,14 +236,25 @@ def near_copies(
     named = named.withColumn("component", F.coalesce("component", "class"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stored(named.join(lowest, "component").select(*sign, "component_id"), "near-names")
-    out = rows.select("doc_id", *sign).join(named, sign, "left")
+    out = rows.select("doc_id", "text_key", *sign).join(named, sign, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return out.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.isnull("component_id"))
     )
 
 
+def near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80, sketch: int = SKETCH
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+
+    ``component_id`` is the smallest id among the documents linked with this one, itself
+    included, and ``kept`` marks the document of that id."""
+    return _grouped(docs, id_col, text_col, shingle_words, percent, sketch).drop("text_key")
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each component, all columns as they were."""
-    dropped = near_copies(docs, id_col, text_col, **options).filter("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped.distinct(), docs[id_col] == F.col("dropped_id"), "left_anti")
+    """``docs`` with one document of each component, all columns as they were. Of rows that
+    share an id, only those whose own text repeats another document's go."""
+    gone = _grouped(docs, id_col, text_col, **options).filter("not kept").select(F.col("doc_id").alias("gone_id"), "text_key").distinct()
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text_col]) == gone["text_key"]), "left_anti")

@@ -178,5 +178,5 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(cuts, docs[id_col] == F.col("cut_id"), "left")
-    return joined.select(*[without(text_col, "cuts").alias(c) if c == text_col else docs[c] for c in docs.columns])
+    joined = docs.join(cuts, docs[id_col] == cuts["cut_id"], "left")
+    return joined.select(*[without(docs[text_col], cuts["cuts"]).alias(c) if c == text_col else docs[c] for c in docs.columns])
