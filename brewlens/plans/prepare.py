@@ -31,8 +31,8 @@ from brewlens.functions import (
 from brewlens.operators.versions import LINE_KEY, current_lines, latest_rows
 from brewlens.plans.common import current_members
 from brewlens.plans.targets import current_targets, target_status
-from brewlens.session import new_work_dir, path_exists
-from brewlens.sources import as_tables, read_partitions, read_version, write_partitions, write_version
+from brewlens.session import materialize, new_work_dir, path_exists
+from brewlens.sources import add_partitions, as_tables, read_partitions, read_version, write_partitions, write_version
 from brewlens.sources.tables import POS_LINES
 
 CLEAN_LINES = T.StructType(
@@ -60,9 +60,9 @@ def ingest_pos_lines(
     The raw export is read with its declared schema (a missing column fails the job).
     The current row of a line is its latest-ingested row; a current row selling outside
     ``[start, end)`` or naming a product missing from the menu goes to
-    ``<out_dir>/quarantine`` with its reason, the rest to ``<out_dir>/lines``,
-    partitioned by month. Only months present in the input are replaced, so reruns on
-    the same input give the same table.
+    ``<out_dir>/quarantine`` with its reason (see :func:`read_quarantine`), the rest to
+    ``<out_dir>/lines``, both partitioned by month. Only months present in the input are
+    replaced, so loads of other months keep their rows and a rerun doubles nothing.
     """
     t = as_tables(spark, data)
     out = out_dir or new_work_dir(spark, "ingest")
@@ -72,15 +72,26 @@ def ingest_pos_lines(
         "reject_reason",
         F.when(~in_period("sold_at", start, end), "out_of_span").when(F.col("_known").isNull(), "unknown_product"),
     ).drop("_known")
-    flagged = _with_derived(flagged)
+    flagged = materialize(spark, _with_derived(flagged))
     rejected = flagged.where(F.col("reject_reason").isNotNull()).select(*CLEAN_COLUMNS, "reject_reason")
+    # A row without a reason stands for each month loaded, so that a month whose rejected
+    # rows have all been repaired is replaced as well.
+    loaded = flagged.select("month").distinct()
+    rejected = rejected.unionByName(loaded, allowMissingColumns=True)
     accepted = flagged.where(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
-    write_partitions(rejected, f"{out}/quarantine", ("reject_reason",))
+    write_partitions(rejected, f"{out}/quarantine", ("month",))
     write_partitions(accepted, f"{out}/lines", ("month",))
     clean = read_partitions(spark, f"{out}/lines", CLEAN_LINES)
     return clean.select(*CLEAN_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected rows under ``out_dir``, each with its ``reject_reason``."""
+    schema = T.StructType([*CLEAN_LINES.fields, T.StructField("reject_reason", T.StringType())])
+    rows = read_partitions(spark, f"{out_dir}/quarantine", schema)
+    return rows.where(F.col("reject_reason").isNotNull()).select(*CLEAN_COLUMNS, "reject_reason")
+
+
 FACT = T.StructType([
     T.StructField("branch_id", T.LongType()),
     T.StructField("receipt_id", T.LongType()),
@@ -238,7 +249,7 @@ MERGED_COLUMNS = [
     "discount_rate", "ingested_at", "sale_date", "month", "net_amount",
 ]
 DELTA = T.StructType(
-    POS_LINES.fields + [T.StructField("month", T.DateType()), T.StructField("arrival_day", T.DateType())]
+    POS_LINES.fields + [T.StructField("month", T.DateType()), T.StructField("arrival_month", T.DateType())]
 )
 
 
@@ -262,26 +273,27 @@ def merge_arrivals(
     products: DataFrame | None = None,
     through: str | None = None,
     chunk_days: int = 64,
-    start: str = SPAN_START,
-    end: str = SPAN_END,
+    start: str | None = SPAN_START,
+    end: str | None = SPAN_END,
 ) -> list[dt.date]:
     """Merge arriving POS rows into the clean line table at ``root``, arrival day by
     arrival day in ascending order, and return the days applied.
 
     Rows selling outside ``[start, end)`` (and, when ``products`` is given, rows naming
     an unknown product) are not merged. Each run of up to ``chunk_days`` arrival days is
-    one Spark job that writes those days' rows into their own (month, arrival_day)
-    partitions; only then is the last applied day recorded. A job stopped at any point
-    resumes from the recorded day, and rewriting a day replaces exactly that day's
-    partitions, so lines are never lost or doubled. Readers see, per line, the row with
-    the latest ``ingested_at`` (see :func:`read_merged_lines`), which is what applying
-    the days one by one as upserts gives, whatever the batch boundaries.
+    one Spark job that adds those days' rows to the table; only then is the last applied
+    day recorded. Stored rows are never rewritten, and readers see, per line, the row with
+    the latest ``ingested_at`` (see :func:`read_merged_lines`). So a job stopped at any
+    point can run again: a row stored twice counts once.
+
+    The last recorded day may have been merged before it was over. It is opened again, and
+    its rows that are not stored yet are added.
     """
     done = last_applied_day(spark, root)
     arrival_day = F.to_date("ingested_at")
     pending = arrivals.select(arrival_day.alias("d")).distinct()
     if done is not None:
-        pending = pending.where(F.col("d") > F.lit(done))
+        pending = pending.where(F.col("d") >= F.lit(done))
     if through is not None:
         pending = pending.where(F.col("d") <= day(through))
     days = sorted(r["d"] for r in pending.collect())
@@ -293,12 +305,15 @@ def merge_arrivals(
         lo, hi = chunk[0], chunk[-1] + dt.timedelta(days=1)
         batch = accepted.where((F.col("ingested_at") >= ts(lo)) & (F.col("ingested_at") < ts(hi)))
         batch = latest_rows(batch, LINE_KEY, "ingested_at").select(
-            *[f.name for f in POS_LINES.fields], month_start("sold_at").alias("month"), arrival_day.alias("arrival_day")
-        )
-        write_partitions(batch, f"{root}/deltas", ("month", "arrival_day"))
-        spark.createDataFrame([(chunk[-1],)], "last_day date").coalesce(1).write.mode("overwrite").json(
-            _progress_path(root)
+            *[f.name for f in POS_LINES.fields], month_start("sold_at").alias("month"), month_start("ingested_at").alias("arrival_month")
         )
+        if chunk[0] == done and path_exists(spark, f"{root}/deltas"):
+            stored = spark.read.schema(DELTA).parquet(f"{root}/deltas").where(
+                (F.col("arrival_month") == day(done.replace(day=1))) & (F.col("ingested_at") >= ts(done))
+            )
+            batch = batch.join(stored.select(*LINE_KEY, "ingested_at"), [*LINE_KEY, "ingested_at"], "left_anti").select(*batch.columns)
+        add_partitions(batch, f"{root}/deltas", ("month", "arrival_month"))
+        spark.createDataFrame([(chunk[-1],)], "last_day date").coalesce(1).write.mode("append").json(_progress_path(root))
     return days
 
 
@@ -383,7 +398,8 @@ def monthly_close_run(
     """
     t = as_tables(spark, data)
     ws = workspace or new_work_dir(spark, "close")
-    merge_arrivals(spark, t.pos_lines, f"{ws}/lines", chunk_days=chunk_days)
+    # The line table serves every month's close, so it takes lines of any sale date.
+    merge_arrivals(spark, t.pos_lines, f"{ws}/lines", chunk_days=chunk_days, start=None, end=None)
     targets = target_revision_merge(spark, t, f"{ws}/targets")
     m = dt.date.fromisoformat(month).replace(day=1).isoformat()
     lines = read_merged_lines(spark, f"{ws}/lines", month=m)

@@ -75,16 +75,24 @@ def write_partitions(
     df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet", overwrite: bool = True
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it
-    holds. With ``overwrite=False`` an existing folder is an error."""
+    holds. With ``overwrite=False`` an existing folder is an error.
+
+    Rows are first brought together by partition, and large partitions are split again, so
+    the number of files follows the amount of data and a busy month has many writers."""
     spark = df.sparkSession
     if not overwrite and path_exists(spark, path):
         raise FileExistsError(f"{path} exists; pass overwrite=True to replace the partitions written")
-    w = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    w = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite")
     if fmt == "csv":
         w = w.option("header", "true")
     w.format(fmt).save(path)
 
 
+def add_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Add the rows of ``df`` to a partitioned folder; what is stored stays as it is."""
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").parquet(path)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned folder with a declared schema (partition columns included)
     and return the columns in the schema's order."""
