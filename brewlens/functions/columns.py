@@ -32,6 +32,16 @@ def day(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
+def day_after(value: str) -> str:
+    """The day after an ISO date."""
+    return (dt.date.fromisoformat(value) + dt.timedelta(days=1)).isoformat()
+
+
+def month_after(value: str) -> str:
+    """The first day of the month after an ISO date's."""
+    return (dt.date.fromisoformat(value).replace(day=1) + dt.timedelta(days=32)).replace(day=1).isoformat()
+
+
 def in_period(col: str | Column, start: str | None, end: str | None) -> Column:
     """``start <= col < end`` on a timestamp column; either bound may be omitted."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,8 +13,11 @@ from brewlens.operators.versions import current_lines
 from brewlens.plans.members import RFM_PROBS, rfm_measures
 from brewlens.operators.quantiles import count_below
 from brewlens.session import new_work_dir
+from brewlens.session import materialize
 from brewlens.sources import as_tables
 
+KEY_RANGES = 1024
+
 
 def _member_rows(t, start: str, end: str) -> DataFrame:
     """Member lines in the period, without de-duplication: copies and corrections
@@ -123,24 +126,22 @@ def sampled_receipt_audit(
     min(R, max(``minimum``, ceil(``rate`` × R))) of the R receipts.
 
     Every receipt gets a seeded hash key; the sample is the receipts with the smallest
-    keys. Only receipts below a key threshold a few times the needed fraction are
-    ordered, so a busy branch-month is never sorted whole; a group that falls short
-    of candidates (very unlikely) is ordered in full, which keeps the size exact.
+    keys. Keys are counted in ranges: ranges that fit into the sample are taken whole, and
+    only the one on the border is ordered, so a busy branch-month is never sorted whole.
     """
     t = as_tables(spark, data)
     lines = current_lines(t.pos_lines, start, end, by_receipt=True)
     receipts = lines.groupBy("branch_id", "receipt_id").agg(
         month_start(F.min("sold_at")).alias("month"), F.count(F.lit(1)).alias("lines"), F.sum("net").alias("net")
     ).withColumn("u", uniform_key(seed, "branch_id", "receipt_id"))
-    sizes = receipts.groupBy("branch_id", "month").agg(F.count(F.lit(1)).alias("r")).withColumn(
-        "n", F.least(F.col("r"), F.greatest(F.lit(minimum), F.ceil(F.lit(rate) * F.col("r"))))
-    ).withColumn("cut", F.least(F.lit(1.0), (F.lit(3.0) * F.col("n") + F.lit(20.0)) / F.col("r")))
-    keyed = receipts.join(sizes, ["branch_id", "month"])
-    cand = keyed.where(F.col("u") < F.col("cut"))
-    short = cand.groupBy("branch_id", "month", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") < F.col("n"))
-    full = keyed.join(short.select("branch_id", "month"), ["branch_id", "month"], "left_semi")
-    pool = cand.join(short.select("branch_id", "month"), ["branch_id", "month"], "left_anti").unionByName(full)
-    w = Window.partitionBy("branch_id", "month").orderBy("u", "receipt_id")
-    picked = pool.withColumn("k", F.row_number().over(w)).where(F.col("k") <= F.col("n"))
+    receipts = materialize(spark, receipts.withColumn("range", F.floor(F.col("u") * KEY_RANGES)))
+    group = Window.partitionBy("branch_id", "month")
+    counts = receipts.groupBy("branch_id", "month", "range").agg(F.count(F.lit(1)).alias("held"))
+    r, upto = F.sum("held").over(group), F.sum("held").over(group.orderBy("range"))
+    size = F.least(r, F.greatest(F.lit(minimum), F.ceil(F.lit(rate) * r)))
+    counts = counts.withColumn("take", size - upto + F.col("held")).where("take > 0")
+    pool = receipts.join(counts, ["branch_id", "month", "range"])
+    border = pool.where("held > take").withColumn("k", F.row_number().over(group.orderBy("u", "receipt_id")))
+    picked = pool.where("held <= take").unionByName(border.where("k <= take").drop("k"))
     return picked.select("branch_id", "receipt_id", "month", F.col("lines").cast("bigint"),
                          money(F.col("net")).alias("net"))

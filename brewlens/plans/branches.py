@@ -21,6 +21,7 @@ from brewlens.functions import (
     ratio,
     zero_if_null,
 )
+from brewlens.functions.columns import day_after, month_after
 from brewlens.operators.calendar import days_between, with_months
 from brewlens.operators.regression import line_fit
 from brewlens.operators.versions import current_lines
@@ -98,8 +99,7 @@ def branch_trend(
     the true previous month even where a branch had no sales.
     """
     t = as_tables(spark, data)
-    end = F.add_months(day(last_month), 1)
-    lines = current_lines(t.pos_lines, first_month, None).where(F.col("sold_at") < end.cast("timestamp_ntz"))
+    lines = current_lines(t.pos_lines, first_month, month_after(last_month))
     monthly = lines.groupBy("branch_id", "month").agg(F.sum("net").alias("revenue"))
     grid = with_months(t.branches.select("branch_id"), first_month, last_month)
     g = grid.join(monthly, ["branch_id", "month"], "left").withColumn(
@@ -196,8 +196,7 @@ def branch_daily_sales(
     """Daily revenue and receipts per branch for every day it was open, zero days kept,
     plus any other day with sales; ``open_flag`` tells which days were open."""
     t = as_tables(spark, data)
-    end = F.date_add(day(last_day), 1).cast("timestamp_ntz")
-    lines = current_lines(t.pos_lines, first_day, None).where(F.col("sold_at") < end)
+    lines = current_lines(t.pos_lines, first_day, day_after(last_day))
     daily = lines.groupBy("branch_id", "sale_date").agg(
         F.sum("net").alias("revenue"), F.count_distinct("receipt_id").alias("receipts")
     )
@@ -223,10 +222,8 @@ def branch_opening_ramp(
     new = t.branches.where((F.col("opened_on") >= day(first_day)) & (F.col("opened_on") <= day(last_day))).select(
         "branch_id", "opened_on"
     )
-    end = F.date_add(day(last_day), 1).cast("timestamp_ntz")
     lines = (
-        current_lines(t.pos_lines, first_day, None)
-        .where(F.col("sold_at") < end)
+        current_lines(t.pos_lines, first_day, day_after(last_day))
         .join(new, "branch_id", "inner")
         .where(F.col("sale_date") >= F.col("opened_on"))
         .withColumn("months_open", F.floor(F.datediff("sale_date", "opened_on") / 30).cast("int"))
@@ -254,8 +251,7 @@ def branch_revenue_trend_fit(
     """Least-squares line through each branch's monthly revenue (months it traded for
     the whole month, empty ones as 0): intercept, slope per month and r²."""
     t = as_tables(spark, data)
-    end = F.add_months(day(last_month), 1).cast("timestamp_ntz")
-    lines = current_lines(t.pos_lines, first_month, None).where(F.col("sold_at") < end)
+    lines = current_lines(t.pos_lines, first_month, month_after(last_month))
     monthly = lines.groupBy("branch_id", "month").agg(F.sum("net").alias("revenue"))
     b = t.branches.select("branch_id", "opened_on", "closed_on")
     grid = with_months(b, first_month, last_month).where(

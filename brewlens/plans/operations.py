@@ -149,7 +149,7 @@ def sales_quality_checks(spark: SparkSession, data, start: str = SPAN_START, end
         F.count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"),
         F.count_if(F.col("discount_rate").isNull()).alias("null_discount"),
         F.count_if(F.col("discount_rate") > 1).alias("discount_above_one"),
-        F.count_if(lag_seconds("ingested_at", "sold_at") > 86400).alias("late_arrival"),
+        F.count_if(F.col("ingested_at") > F.col("sold_at") + F.expr("INTERVAL 24 HOURS")).alias("late_arrival"),
         F.count_if(F.col("ingested_at") < F.col("sold_at")).alias("arrived_before_sale"),
     )
     distinct_rows = pos.distinct()

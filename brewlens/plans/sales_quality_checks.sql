@@ -10,7 +10,7 @@ checks as (
     union all select 'nonpositive_quantity', count(*) filter (where quantity <= 0) from pos_lines
     union all select 'null_discount', count(*) filter (where discount_rate is null) from pos_lines
     union all select 'discount_above_one', count(*) filter (where discount_rate > 1) from pos_lines
-    union all select 'late_arrival', count(*) filter (where floor((epoch_us(ingested_at) - epoch_us(sold_at)) / 1000000) > 86400) from pos_lines
+    union all select 'late_arrival', count(*) filter (where ingested_at > sold_at + interval 24 hour) from pos_lines
     union all select 'arrived_before_sale', count(*) filter (where ingested_at < sold_at) from pos_lines
 )
 select "check", bad_rows::bigint as bad_rows from checks
