@@ -165,15 +165,18 @@ def _by_block(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], p
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
-def _texts(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
-    """``class, text`` of the members. A Bloom filter keeps other texts out of the shuffle."""
-    asked = stored(members.select("class").distinct().join(classes.select("class", "first"), "class").select("class", "first.*"), "near-asked")
+def _texts(docs: DataFrame, classes: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """The members' texts with their blocks. A Bloom filter keeps other texts out of the
+    shuffle, and each text moves once before it is copied to its blocks."""
+    places = members.groupBy("class").agg(F.collect_list(F.struct(*keys)).alias("places"))
+    asked = stored(places.join(classes.select("class", "first"), "class").select("class", "places", "first.*"), "near-asked")
     key = F.xxhash64("doc_id", "text_key")
     found = build_filter(asked.select(key), asked.count())
     rows = docs.withColumn("text_key", F.xxhash64("text"))
     rows = rows.filter(filter_column(docs, found, key, repeated=False))
     match = rows["doc_id"].eqNullSafe(asked["doc_id"]) & (rows["text_key"] == asked["text_key"])
-    return rows.join(asked, match).select("class", "text")
+    # What is asked for grows with the documents, so it is never broadcast.
+    return rows.join(asked.hint("merge"), match).select(F.inline("places"), "class", "text")
 
 
 def _blocks(lists: DataFrame) -> DataFrame:
@@ -212,25 +215,28 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 5
     members = stored(_blocks(_lists(classes, sketch, percent)), "near-blocks")
 
     def promising(block: pd.DataFrame) -> pd.DataFrame:
-        sketches = [s.view(np.uint64) for s in block["sketch"]]
+        sketches = [s.view(np.uint32) for s in block["sketch"]]
         return block.loc[_may_have_partner(sketches, block["n_shingles"].to_numpy(), sketch, percent), kept]
 
     def linked(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("class")
         name = block["class"].to_numpy()
         head = name[_linked([shingle_set(t, shingle_words) for t in block["text"]], percent)]
         return pd.DataFrame({"a": name[name != head], "b": head[name != head]})
 
     def links(found: DataFrame, keys: list[str]) -> DataFrame:
-        return stored(_by_block(found.join(_texts(docs, classes, found), "class"), keys, linked, "a long, b long"), "near-links")
+        return stored(_by_block(_texts(docs, classes, found, keys), keys, linked, "a long, b long"), "near-links")
 
     kept = ["hub", "part", "parts", "class"]
-    sketched = members.join(classes.select("class", "n_shingles", "sketch"), "class")
+    # The upper halves of the retained values tell them apart well enough to choose.
+    halves = F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch")
+    sketched = members.join(classes.select("class", "n_shingles", halves), "class")
     found = stored(_by_block(sketched, ["hub", "part"], promising, "hub long, part int, parts int, class long"), "near-partners")
     edges = links(found, ["hub", "part"])
     labels = components(edges, "near-components")
     if members.filter("parts > 1").limit(1).count():
         more = stored(_across(members, labels), "near-across")
-        labels = components(edges.union(links(more, ["hub", "part", "other"])), "near-components")
+        labels = components(labels.union(links(more, ["hub", "part", "other"])), "near-components")
 
     named = classes.select(*sign, "class", F.col("first.doc_id").alias("first_id")).join(labels, F.col("class") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
