@@ -88,7 +88,8 @@ def find_matches(index: DataFrame, items: DataFrame, n: int = WINDOW_WORDS, slop
         windows.select("item", "start", "size", F.col("first.place").alias("p1"), F.col("second.place").alias("p2")), ["item", "p1", "p2"]
     )
     starts = stored(starts.select("row", "item", "start", "size", (F.col("shift_first") + F.col("start")).alias("at")).distinct(), "phrase-starts")
-    lists = index.select("row", "pos", "term").join(starts.select("row").distinct(), "row", "left_semi")
+    # The documents with a start grow with the table, so their ids are never broadcast.
+    lists = index.select("row", "pos", "term").join(starts.select("row").distinct().hint("merge"), "row", "left_semi")
     asked = starts.select("row", "item", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place"), (F.col("at") - F.col("start")).alias("shift")).distinct()
     asked = asked.join(items.select("item", "place", "term"), ["item", "place"]).withColumn("pos", F.col("shift") + F.col("place"))
     there = asked.join(lists, ["row", "pos", "term"]).select("row", "item", "shift", "place")
