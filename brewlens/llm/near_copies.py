@@ -5,11 +5,13 @@ smallest of them, so one hash function serves the whole corpus. Two documents ar
 when the Jaccard similarity of their full sets reaches the threshold; linked documents, and
 those linked through others, form a component.
 
-1. Documents with equal sets are one class; from here on only classes are compared.
+1. Documents with equal sets are one class; from here on only classes are compared. A Bloom
+   filter finds the sets that may occur twice, and only their rows are shuffled.
 2. Inverted lists hold, for each retained value, the classes that retain it. Similar
    sketches share at least ``least_overlap`` values, so each class needs a place only on
    the lists of its rarest values, as many as that bound requires. Values that many
-   documents share stay out of the lists unless a sketch has little else.
+   documents share stay out of the lists unless a sketch has little else. A list is
+   kept by size of the set, as sets of very different sizes can't be similar.
 3. Lists with the same smallest member are one block, so any two classes that share a list
    meet in a block, mostly in one. Within it, common retained values are counted and the
    union sketch (the ``k`` smallest values of both) tells which classes may have a partner.
@@ -34,7 +36,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -47,6 +49,7 @@ SKETCH = 64
 MISS = 1e-8
 BLOCK = 2000
 COLUMNS = 4096
+SIGN = ["sign_a", "sign_b", "n_shingles"]
 
 
 def least_overlap(k: int, percent: int) -> int:
@@ -85,18 +88,35 @@ def _sketches(docs: DataFrame, n: int, k: int) -> DataFrame:
     return rows.mapInArrow(work, f"doc_id {docs.dtypes[0][1]}, text_key long, n_shingles long, sign_a long, sign_b long, sketch array<long>")
 
 
+def _classes(rows: DataFrame) -> DataFrame:
+    """One row per distinct set, ``class`` being the number of one of its rows. Sets that
+    surely occur once are classes as they stand."""
+    rows = rows.filter("n_shingles > 0").withColumn("first", F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_key"))
+    again = filter_column(rows, build_filter(rows.select("sign_a"), rows.count()), F.col("sign_a"), repeated=True)
+    copies = rows.filter(again).groupBy(*SIGN).agg(F.min("first").alias("first"), F.min("row").alias("class"), F.first("sketch").alias("sketch"))
+    return stored(copies, "near-classes").union(rows.filter(~again).select(*SIGN, "first", F.col("row").alias("class"), "sketch"))
+
+
+def _size_bands(percent: int) -> Column:
+    """Bands of set sizes; two sets whose sizes allow the similarity have one in common."""
+    place = F.log("n_shingles") / (3 * math.log(100 / min(percent, 99)))
+    return F.array_distinct(F.array(F.floor(place), F.floor(place + 1 / 3 + 1e-9)))
+
+
 def _lists(classes: DataFrame, k: int, percent: int) -> DataFrame:
-    """``value, class``: the inverted lists of at least two members."""
-    posted = classes.select("class", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    """``value, band, class``: the inverted lists, by size of the set."""
+    posted = classes.select("class", "n_shingles", F.explode("sketch").alias("value"))
     common = posted.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
     own = Window.partitionBy("class")
     small = F.ceil(F.col("n_shingles") * percent / 100)
     bound = F.when(F.col("n_shingles") * 100 <= k * percent, small).otherwise(F.lit(least_overlap(k, percent)))
     return (
-        posted.join(common, "value")
-        .withColumn("place", F.row_number().over(own.orderBy("members", "value")) + F.col("kept") - F.count("*").over(own))
-        .filter(F.col("place") <= F.col("kept") - bound + 1)
-        .select("value", "class")
+        # Both sides grow with the documents, so neither is broadcast.
+        posted.join(common.hint("merge"), "value")
+        .withColumn("place", F.row_number().over(own.orderBy("members", "value")))
+        .withColumn("shared", F.count("*").over(own))
+        .filter(F.col("place") <= F.col("shared") - bound + 1)
+        .select("value", F.explode(_size_bands(percent)).alias("band"), "class")
     )
 
 
@@ -181,8 +201,8 @@ def _texts(docs: DataFrame, classes: DataFrame, members: DataFrame, keys: list[s
 
 def _blocks(lists: DataFrame) -> DataFrame:
     """``hub, part, parts, class``: each list's members under its smallest one."""
-    hubs = lists.groupBy("value").agg(F.min("class").alias("hub"))
-    members = lists.join(hubs, "value").select("hub", "class").distinct()
+    hubs = lists.groupBy("value", "band").agg(F.min("class").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    members = lists.join(hubs.hint("merge"), ["value", "band"]).select("hub", "class").distinct()
     parts = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("n")).filter("n > 1").drop("n")
     own = F.array(F.pmod(F.xxhash64("class"), F.col("parts")).cast("int"))
     part = F.when(F.col("class") == F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
@@ -205,13 +225,8 @@ def _across(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 5, percent: int = 80, sketch: int = SKETCH) -> DataFrame:
     """As :func:`near_copies`, with a hash of each row's text."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = stored(_sketches(docs, shingle_words, sketch), "near-sketches")
-    sign = ["sign_a", "sign_b", "n_shingles"]
-    first = F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_key")).alias("first")
-    classes = stored(
-        rows.filter("n_shingles > 0").groupBy(*sign).agg(first, F.first("sketch").alias("sketch")).withColumn("class", F.monotonically_increasing_id()),
-        "near-classes",
-    )
+    rows = stored(_sketches(docs, shingle_words, sketch).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
+    classes = _classes(rows)
     members = stored(_blocks(_lists(classes, sketch, percent)), "near-blocks")
 
     def promising(block: pd.DataFrame) -> pd.DataFrame:
@@ -238,11 +253,11 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 5
         more = stored(_across(members, labels), "near-across")
         labels = components(labels.union(links(more, ["hub", "part", "other"])), "near-components")
 
-    named = classes.select(*sign, "class", F.col("first.doc_id").alias("first_id")).join(labels, F.col("class") == F.col("node"), "left")
+    named = classes.select(*SIGN, "class", F.col("first.doc_id").alias("first_id")).join(labels, F.col("class") == F.col("node"), "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(named.join(lowest, "component").select(*sign, "component_id"), "near-names")
-    out = rows.select("doc_id", "text_key", *sign).join(named, sign, "left")
+    named = stored(named.join(lowest, "component").select(*SIGN, "component_id"), "near-names")
+    out = rows.select("doc_id", "text_key", *SIGN).join(named, SIGN, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.isnull("component_id"))
