@@ -27,14 +27,13 @@ def single_counts(sets: DataFrame) -> DataFrame:
 
 
 def pair_counts(sets: DataFrame) -> DataFrame:
-    """Groups holding both items of each pair ``a < b``: ``item_a``, ``item_b``, ``n_ab``."""
-    pairs = F.filter(
-        F.flatten(F.transform("items", lambda a: F.transform("items", lambda b: F.struct(a.alias("a"), b.alias("b"))))),
-        lambda p: p["a"] < p["b"],
-    )
+    """Groups holding both items of each pair ``a < b``: ``item_a``, ``item_b``, ``n_ab``.
+
+    The sets are sorted, so an item is paired with those after it, one row at a time."""
     return (
         sets.where(F.size("items") >= 2)
-        .select(F.explode(pairs).alias("p"), "groups")
-        .groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))
+        .select("items", "groups", F.posexplode("items").alias("at", "item_a"))
+        .select("item_a", "groups", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("item_b"))
+        .groupBy("item_a", "item_b")
         .agg(F.sum("groups").alias("n_ab"))
     )

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from brewlens.operators.pairs import item_sets, pair_counts
 from brewlens.operators.ranking import abc_classes
 
 
@@ -42,3 +43,10 @@ def test_abc_classes_all_zero(spark):
     df = spark.createDataFrame([(1, 0), (2, 0)], "product_id long, revenue long")
     got = abc_classes(df, "revenue", "product_id").collect()
     assert {(r["product_id"], r["prior_share"], r["class"]) for r in got} == {(1, None, "A"), (2, None, "A")}
+
+
+def test_pair_counts_match_a_count_by_hand(spark):
+    groups = {1: [3, 1, 2], 2: [1, 2, None], 3: [2, 2], 4: [None], 5: [1, 2, 3]}
+    rows = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g int, item int")
+    got = {(r.item_a, r.item_b): r.n_ab for r in pair_counts(item_sets(rows, ["g"], "item")).collect()}
+    assert got == {(1, 2): 3, (1, 3): 2, (2, 3): 2}
