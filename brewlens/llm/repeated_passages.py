@@ -1,12 +1,13 @@
-"""Passages that stand in several documents, found with a sparse suffix array.
+"""Passages that stand in several documents, found by their runs of ``words`` words.
 
-Of each text only the suffixes that start at minimiser positions are kept: the places where
-a run of ``GRAM`` words has the smallest hash among all runs in a window. The choice depends
-on content alone, so every passage of ``words`` words has a kept suffix at the same place in
-each of its copies. Suffixes whose first words stand nowhere else are dropped. The others
-are sorted over the cluster, each is compared with its neighbours from other documents, and
-the match is extended to the right and to the left, word by word. Matches of at least
-``words`` words are joined where they overlap.
+A passage of at least ``words`` words stands in two documents exactly if each of its runs of
+``words`` words stands in both. Most runs stand nowhere else, so they are first sifted by a
+sample: of each run, the smallest hash among its parts of ``GRAM`` words. It depends on the
+run alone, and runs that overlap mostly have the same one, so there are few to count. A run
+whose smallest hash stands in one text only is dropped. The others are sorted over the
+cluster by their own hash. Equal runs then lie side by side, and the first and last of them
+tell the smallest and largest document that has the run, however many there are. Runs in
+several documents are joined where they overlap or touch.
 
 Words are separated by white space and compared after A-Z are lower-cased. Repeats within
 one document don't count. Null texts have no words; rows that share an id are one document.
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,139 +31,115 @@ from brewlens.llm.words import gram_hashes, word_parts
 
 WORDS = 50
 GRAM = 30
-SUFFIXES_PER_TASK = 200_000
+RUNS_PER_TASK = 2_000_000
 
 
-def anchors(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Minimiser positions of a text and the hashes of the runs of ``gram`` words there."""
+def samples(words: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """For each run of ``length`` words, the smallest hash of its parts of ``gram`` words."""
     if len(words) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = gram_hashes(words, gram)
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, length - gram + 1).argmin(1)
-    at = np.unique(lowest + np.arange(len(lowest)))
-    return at, hashes[at]
+        return np.empty(0, np.int64)
+    lowest, width = gram_hashes(words, gram), 1
+    while width < length - gram + 1:
+        step = min(width, length - gram + 1 - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    return lowest.view(np.int64)
 
 
-def _first_words(docs: DataFrame, length: int, gram: int) -> DataFrame:
+def _samples(docs: DataFrame, length: int, gram: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                found = [np.unique(anchors(word_parts(t)[0], length, gram)[1]) for t in part.column(0).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["first"])
+                found = [np.unique(samples(word_parts(t)[0], length, gram)) for t in part.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["sample"])
 
-    return docs.select("text").mapInArrow(work, "first long")
+    return docs.select("text").mapInArrow(work, "sample long")
 
 
-def _suffixes(docs: DataFrame, shared, length: int, gram: int) -> DataFrame:
-    """Kept suffixes whose first words may recur, each with the words around them."""
-    side = length - gram
+def _runs(docs: DataFrame, shared, length: int, gram: int) -> DataFrame:
+    """``run, doc_id, start``: hash and place of each run of words that may recur."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pad = np.zeros(side, np.uint32)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                owner, firsts, places, rests, rights, lefts = [], [], [], [], [], []
+            for part in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
+                owner, runs, starts = [], [], []
                 for i, text in enumerate(part.column(1).to_pylist()):
                     words = word_parts(text)[0]
-                    at, first = anchors(words, length, gram)
+                    at = np.flatnonzero(shared.value.may_occur(samples(words, length, gram)))
                     if len(at):
-                        keep = shared.value.may_occur(first.view(np.int64))
-                        at, first = at[keep], first[keep]
-                    if len(at):
-                        short = np.concatenate((pad, (words >> np.uint64(32)).astype(np.uint32), pad))
-                        window = np.lib.stride_tricks.sliding_window_view(short, side)
                         owner.append(np.full(len(at), i))
-                        firsts.append(first.view(np.int64))
-                        places.append(at)
-                        rests.append(len(words) - gram - at)
-                        rights.append(window[at + side + gram].astype(">u4"))
-                        lefts.append(window[at][:, ::-1].astype(">u4"))
+                        runs.append(gram_hashes(words, length)[at].view(np.int64))
+                        starts.append(at)
                 if owner:
-                    raw = lambda rows: pa.array([r.tobytes() for r in np.concatenate(rows)], pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(np.concatenate(owner))), pa.array(np.concatenate(firsts)), pa.array(np.concatenate(places)), pa.array(np.concatenate(rests)), raw(rights), raw(lefts)],
-                        ["doc_id", "first", "pos", "rest", "right", "left"],
+                        [pa.array(np.concatenate(runs)), part.column(0).take(pa.array(np.concatenate(owner))), pa.array(np.concatenate(starts))],
+                        ["run", "doc_id", "start"],
                     )
 
-    return docs.mapInArrow(work, f"doc_id {docs.dtypes[0][1]}, first long, pos long, rest long, right binary, left binary")
-
-
-def _compare(rows: pd.DataFrame, length: int, gram: int) -> pd.DataFrame:
-    """Matches of sorted suffixes with the nearest neighbour of another document on each side."""
-    n, doc, pos = len(rows), rows["doc_id"].to_numpy(), rows["pos"].to_numpy()
-    first, rest = rows["first"].to_numpy(), rows["rest"].to_numpy()
-    words = {c: np.frombuffer(b"".join(rows[c]), ">u4").reshape(n, -1) for c in ("right", "left")}
-    edge = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1], [True])))
-    run = np.repeat(np.arange(len(edge) - 1), np.diff(edge))
-    out = []
-    for other in (edge[run] - 1, edge[run + 1]):
-        i = np.flatnonzero((other >= 0) & (other < n))
-        i = i[first[i] == first[other[i]]]
-        j = other[i]
-        right, left = (np.logical_and.accumulate(words[c][i] == words[c][j], axis=1).sum(1) for c in ("right", "left"))
-        # No match runs beyond the ends of either text.
-        right, left = np.minimum(right, np.minimum(rest[i], rest[j])), np.minimum(left, np.minimum(pos[i], pos[j]))
-        long = left + gram + right >= length
-        i, j, right, left = i[long], j[long], right[long], left[long]
-        later = (doc[j] < doc[i]) | ((doc[j] == doc[i]) & (pos[j] < pos[i]))
-        out.append(pd.DataFrame({"doc_id": doc[i], "start": pos[i] - left, "end": pos[i] + gram + right, "other_id": doc[j], "later": later}))
-    return pd.concat(out, ignore_index=True)
-
-
-def _matches(suffixes: DataFrame, length: int, gram: int) -> DataFrame:
-    """``doc_id, start, end, other_id, later`` for each match of neighbouring suffixes."""
-    order = ["first", "right", "left", "doc_id", "pos"]
-    parts = max(int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-suffixes.count() // SUFFIXES_PER_TASK))
-    kind = dict(suffixes.dtypes)["doc_id"]
-
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([b for b in batches if len(b)] or [pd.DataFrame()], ignore_index=True)
-        if len(rows):
-            found = _compare(rows, length, gram)
-            # The outermost rows meet those of the next task in a second, small comparison.
-            ends = rows.iloc[sorted({*range(min(3, len(rows))), *range(max(0, len(rows) - 3), len(rows))})]
-            yield pd.concat([found, ends], ignore_index=True).astype({"start": "Int64", "end": "Int64", "later": "boolean", "first": "Int64", "pos": "Int64", "rest": "Int64"})
-
-    schema = f"doc_id {kind}, start long, end long, other_id {kind}, later boolean, first long, pos long, rest long, right binary, left binary"
-    sorted_rows = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    found = stored(sorted_rows.mapInPandas(work, schema), "passage-matches")
-    ends = found.filter("first is not null").select(*suffixes.columns).toPandas()  # six rows a task
-    found = found.filter("first is null").select("doc_id", "start", "end", "other_id", "later")
-    if len(ends):
-        ends = _compare(ends.sort_values(order, ignore_index=True), length, gram)
-        found = found.union(suffixes.sparkSession.createDataFrame(ends, found.schema))
-    return found
-
-
-def join_spans(spans: DataFrame) -> DataFrame:
-    """Overlapping spans of a document as one: ``doc_id, start, end, other_id`` (the smallest)."""
-    own = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("new", F.when(F.coalesce(reach, F.lit(-1)) < F.col("start"), 1).otherwise(0))
-    return opened.withColumn("part", F.sum("new").over(own)).groupBy("doc_id", "part").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id")
+    return docs.mapInArrow(work, f"run long, doc_id {docs.dtypes[0][1]}, start long")
+
+
+def _in_several(runs: DataFrame) -> DataFrame:
+    """``doc_id, start, other_id`` of each run that stands in several documents. ``other_id``
+    is the smallest other document that has it, or for the smallest itself the largest."""
+    order = ["run", "doc_id", "start"]
+    parts = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RUNS_PER_TASK))
+    kind = dict(runs.dtypes)["doc_id"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [b for b in batches if b.num_rows]
+        if filled:
+            rows = pa.Table.from_batches(filled).combine_chunks()
+            run, doc = rows["run"].to_numpy(), rows["doc_id"]
+            edge = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1], [True])))
+            low, high = doc.take(pa.array(edge[:-1])), doc.take(pa.array(edge[1:] - 1))
+            several = pc.not_equal(low, high).to_numpy().copy()
+            # Copies of the outermost runs may lie in other tasks; these keep their hash.
+            outer = np.zeros(len(several), bool)
+            outer[[0, -1]] = True
+            group = np.repeat(np.arange(len(several)), np.diff(edge))
+            at = np.flatnonzero((several | outer)[group])
+            group = group[at]
+            yield from pa.table({
+                "doc_id": doc.take(pa.array(at)), "start": rows["start"].take(pa.array(at)), "low": low.take(pa.array(group)),
+                "high": high.take(pa.array(group)), "run": pa.array(run[at], mask=~outer[group]),
+            }).combine_chunks().to_batches(100_000)
+
+    sorted_runs = runs.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    found = stored(sorted_runs.mapInArrow(work, f"doc_id {kind}, start long, low {kind}, high {kind}, run long"), "passage-runs")
+    outer = found.filter("run is not null").groupBy("run").agg(F.min("low").alias("least"), F.max("high").alias("most"))  # two a task at most
+    low, high = F.coalesce("least", "low"), F.coalesce("most", "high")
+    return found.join(F.broadcast(outer), "run", "left").filter(low != high).select(
+        "doc_id", "start", F.when(low != F.col("doc_id"), low).otherwise(high).alias("other_id")
+    )
+
+
+def join_runs(runs: DataFrame, length: int) -> DataFrame:
+    """Runs of ``length`` words that overlap or touch as one: ``doc_id, start, end, other_id`` (the smallest)."""
+    own = Window.partitionBy("doc_id").orderBy("start")
+    opened = runs.withColumn("new", F.when(F.lag("start").over(own) + length >= F.col("start"), 0).otherwise(1))
+    return opened.withColumn("part", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "part").agg(
+        F.min("start").alias("start"), (F.max("start") + length).alias("end"), F.min("other_id").alias("other_id")
     ).drop("part")
 
 
-def passage_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, gram: int = GRAM) -> DataFrame:
-    """Every match, overlapping ones included; ``later`` marks those whose other copy comes first."""
+def shared_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, gram: int = GRAM) -> DataFrame:
+    """``doc_id, start, other_id`` of every run of ``words`` words that stands in several documents."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
-    firsts = stored(_first_words(docs, words, gram).groupBy("first").agg(F.count("*").alias("n")).filter("n > 1").select("first"), "passage-firsts")
-    shared = docs.sparkSession.sparkContext.broadcast(build_filter(firsts, firsts.count()))
-    return _matches(stored(_suffixes(docs, shared, words, gram), "suffixes"), words, gram)
+    often = stored(_samples(docs, words, gram).groupBy("sample").agg(F.count("*").alias("n")).filter("n > 1").select("sample"), "passage-samples")
+    shared = docs.sparkSession.sparkContext.broadcast(build_filter(often, often.count()))
+    return _in_several(stored(_runs(docs, shared, words, gram), "runs"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, gram: int = GRAM) -> DataFrame:
     """``doc_id, start_word, end_word, n_words, other_id``: each passage of at least ``words``
     words that also stands in another document, of which ``other_id`` is one."""
-    joined = join_spans(passage_matches(docs, id_col, text_col, words, gram).select("doc_id", "start", "end", "other_id"))
+    joined = join_runs(shared_runs(docs, id_col, text_col, words, gram), words)
     return joined.select("doc_id", F.col("start").alias("start_word"), F.col("end").alias("end_word"), (F.col("end") - F.col("start")).alias("n_words"), "other_id")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, gram: int = GRAM) -> DataFrame:
-    """``docs`` with repeated passages cut where an earlier copy was found beside them; the
-    copy in the smallest id always stays."""
-    later = join_spans(passage_matches(docs, id_col, text_col, words, gram).filter("later").select("doc_id", "start", "end", "other_id"))
+    """``docs`` with repeated passages cut, except in the document with the smallest id that has them."""
+    later = join_runs(shared_runs(docs, id_col, text_col, words, gram).filter("other_id < doc_id"), words)
     cuts = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("cuts")).withColumnRenamed("doc_id", "cut_id")
 
     @F.pandas_udf("string")

@@ -120,6 +120,17 @@ def test_repeated_passages(spark):
     assert all(r.other_id in {1, 2, 3} - {r.doc_id} for r in got)
 
 
+def test_a_passage_is_found_among_many_that_share_part_of_it(spark):
+    rng = random.Random(3)
+    fresh = lambda n: [f"u{rng.random()}" for _ in range(n)]
+    licence = fresh(45)
+    rows = [(i, fresh(12) + licence + fresh(12)) for i in range(200)]
+    for i in range(0, 40, 2):  # each of 20 pairs also has the ten words before the licence in common
+        rows[i + 1][1][2:12] = rows[i][1][2:12]
+    got = repeated_passages.repeated_passages(_table(spark, [(i, " ".join(w)) for i, w in rows])).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in got) == [(i, 2, 57, i ^ 1) for i in range(40)]
+
+
 def test_a_repeated_passage_stays_once(spark):
     shared = " ".join(f"s{i}" for i in range(60))
     docs = _table(spark, [(1, f"one {shared} end"), (2, f"two {shared} end of it"), (3, "Alone  here")])
