@@ -139,6 +139,16 @@ def test_a_repeated_passage_stays_once(spark):
     assert got[2].split() == ["two", "of", "it"]
 
 
+def test_all_copies_of_a_common_passage_but_the_first_are_cut(spark):
+    rng = random.Random(4)
+    fresh = lambda n: " ".join(f"u{rng.random()}" for _ in range(n))
+    shared = fresh(60)
+    rows = [(i, (fresh(25), fresh(25))) for i in range(80)]
+    docs = _table(spark, [(i, f"{a} {shared} {b}") for i, (a, b) in rows])
+    got = {r.doc_id: r.text.split() for r in repeated_passages.cut_repeats(docs).collect()}
+    assert got == {i: f"{a} {shared if i == 0 else ''} {b}".split() for i, (a, b) in rows}
+
+
 def test_empty_tables(spark):
     none = _table(spark, [(1, "x")]).filter("doc_id > 1")
     for result in (
