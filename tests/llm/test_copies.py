@@ -131,6 +131,16 @@ def test_a_passage_is_found_among_many_that_share_part_of_it(spark):
     assert sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in got) == [(i, 2, 57, i ^ 1) for i in range(40)]
 
 
+def test_a_passage_that_one_document_repeats_often_is_found_each_time(spark):
+    rng = random.Random(5)
+    fresh = lambda n: [f"u{rng.random()}" for _ in range(n)]
+    shared, often = fresh(50), []
+    for _ in range(400):  # more copies than one task sorts
+        often += shared + fresh(1)
+    got = repeated_passages.repeated_passages(_table(spark, [(1, " ".join(often)), (2, " ".join(shared))])).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in got) == [(1, 51 * i, 51 * i + 50, 2) for i in range(400)] + [(2, 0, 50, 1)]
+
+
 def test_a_repeated_passage_stays_once(spark):
     shared = " ".join(f"s{i}" for i in range(60))
     docs = _table(spark, [(1, f"one {shared} end"), (2, f"two {shared} end of it"), (3, "Alone  here")])
