@@ -27,9 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Formulas stand within a line, as do all their parts.
+MATH = frozenset("math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style noscript template title svg math iframe object canvas audio video".split())
+UNSEEN = frozenset("head script style noscript template title svg iframe object canvas audio video".split())
+#: What may stand in a head. Anything else ends it, as </head> can be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag ends these open elements, if no element of the second set lies between.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 BUCKETS = 1 << 12
@@ -67,7 +71,13 @@ class Page(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._end(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             self.buffer.append(" ")
             return
@@ -102,6 +112,8 @@ class Page(HTMLParser):
                 return self._end(at)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.buffer.append(data)
             if self.links:
