@@ -30,6 +30,8 @@ END_ID = 2
 GROUP = 200_000
 #: How the vocabulary's byte-pair merges see a text: contractions, words, numbers, signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens of the vocabulary that the ranked file leaves out; in a text they count as one token.
+SPECIAL = {"<|endoftext|>": 50256}
 _encoders: dict[int, object] = {}
 
 
@@ -41,7 +43,7 @@ def encoder(ranks: bytes):
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        _encoders[key] = tiktoken.Encoding(f"ranks-{key}", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        _encoders[key] = tiktoken.Encoding(f"ranks-{key}", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
     return _encoders[key]
 
 
@@ -55,7 +57,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int = LENGTH, end_id: in
         for batch in batches:
             owner, rows, ids_of = [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)] if len(ids) > length else [0, len(ids)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     owner.append(i)

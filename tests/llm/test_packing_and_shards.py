@@ -11,7 +11,7 @@ import numpy as np
 
 from brewlens.llm import packing, sharding
 
-ODD = [None, "", " ", "  a  b ", "it's we'LL 12 3½ ٣٤", "é́ ＡＢ 漢字かな", "\n\n\t x\r\n", "<|endoftext|> as text", "a" * 5000, "😀👩‍👩‍👧 ok", "  x​", "x" + " " * 900 + "y"]
+ODD = [None, "", " ", "  a  b ", "it's we'LL 12 3½ ٣٤", "é́ ＡＢ 漢字かな", "\n\n\t x\r\n", "<|endoftext|> as text", "a <|endoftext|><|endoftext|>\n b<|endoftext|", "a" * 5000, "😀👩‍👩‍👧 ok", "  x​", "x" + " " * 900 + "y"]
 
 
 def _documents(spark):
@@ -27,7 +27,6 @@ def test_pieces_hold_the_vocabulary_ids_and_fill_sequences(spark):
 
     rows, docs = _documents(spark)
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary.encode_special_tokens = True
     pieces = defaultdict(list)
     got = packing.pack_documents(docs, with_ids=True).collect()
     for r in got:
