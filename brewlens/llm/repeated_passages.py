@@ -10,7 +10,8 @@ tell the smallest and largest document that has the run, however many there are.
 several documents are joined where they overlap or touch.
 
 Words are separated by white space and compared after A-Z are lower-cased. Repeats within
-one document don't count. Null texts have no words; rows that share an id are one document.
+one document don't count. Null texts have no words; rows that share an id are one document. Rows with a null id are left
+out: their passages are neither reported nor cut, and don't count as copies of others.
 """
 
 from __future__ import annotations

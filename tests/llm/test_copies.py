@@ -141,6 +141,15 @@ def test_a_passage_that_one_document_repeats_often_is_found_each_time(spark):
     assert sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in got) == [(1, 51 * i, 51 * i + 50, 2) for i in range(400)] + [(2, 0, 50, 1)]
 
 
+def test_rows_without_an_id_are_left_out_of_the_passages(spark):
+    shared, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "st")
+    rows = [(None, shared), (None, f"{shared} {other}"), (1, shared), (2, other), (3, f"three {other}")]
+    got = repeated_passages.repeated_passages(_table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.other_id) for r in got) == [(2, 3), (3, 2)]
+    left = {(r.doc_id, r.text) for r in repeated_passages.cut_repeats(_table(spark, rows)).collect()}
+    assert left == {*rows[:4], (3, "three ")}
+
+
 def test_a_repeated_passage_stays_once(spark):
     shared = " ".join(f"s{i}" for i in range(60))
     docs = _table(spark, [(1, f"one {shared} end"), (2, f"two {shared} end of it"), (3, "Alone  here")])
