@@ -4,7 +4,7 @@ Credentials that carry a checksum are reported only when it is right. Kinds:
 
 - ``assign``: a value of six or more characters given to a password, secret, token or API key
 - ``access``: a cloud access key id, AKIA and 16 or more capitals or digits
-- ``hex``: 24 or more hexadecimal digits; they have no keyword, so runs of digits are the cue
+- ``hex``: 24 or more hexadecimal digits; they have no keyword, so the whole text is searched for them
 - ``checked``: an access token of a code host or package registry, whose last six characters
   encode the CRC-32 of the 30 before them
 
