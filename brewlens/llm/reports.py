@@ -14,7 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.llm import decontaminate, exact_copies, html_text, near_copies, packing, personal_data, repeated_passages, secrets, sharding, toxicity
+from brewlens.llm import (
+    decontaminate,
+    exact_copies,
+    html_text,
+    lexical_search,
+    near_copies,
+    packing,
+    personal_data,
+    repeated_passages,
+    secrets,
+    sharding,
+    token_alignment,
+    token_counts,
+    toxicity,
+)
 from brewlens.llm.common import read_table
 
 Span = tuple[str, int, int]
@@ -86,3 +100,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the text of each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return token_counts.count_tokens(read_table(spark, folder, "documents"))

@@ -1,8 +1,9 @@
 """Words of a text as 64-bit hashes, computed with numpy over the UTF-8 bytes.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return; A-Z are lower-cased first, other letters stay as they are. The hash of a
-word depends on its bytes alone, so equal words have equal hashes in every task.
+carriage return, or than other bytes that the caller names; A-Z are lower-cased first, other
+letters stay as they are. The hash of a word depends on its bytes alone, so equal words have
+equal hashes in every task.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import numpy as np
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -34,9 +35,9 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[key]
 
 
-def _block_words(raw: np.ndarray, stem: int) -> tuple[np.ndarray, ...]:
+def _block_words(raw: np.ndarray, stem: int, breaks: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word hashes, starts, ends (bytes, end exclusive) and stem hashes of one block."""
-    space = np.concatenate(([True], _SPACE[raw], [True]))
+    space = np.concatenate(([True], breaks[raw], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, np.uint64)
@@ -49,16 +50,16 @@ def _block_words(raw: np.ndarray, stem: int) -> tuple[np.ndarray, ...]:
     )
 
 
-def word_parts(text: str | None, stem: int = 4) -> tuple[np.ndarray, ...]:
+def word_parts(text: str | None, stem: int = 4, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, ...]:
     """Hashes of a text's words, their starts and ends in its UTF-8 bytes, and hashes of
-    each word's first ``stem`` bytes."""
+    each word's first ``stem`` bytes. ``breaks`` tells which byte values stand between words."""
     data = (text or "").encode("utf-8", "replace").lower()
     parts, at = [], 0
     while at < len(data):
         end = min(at + BLOCK, len(data))
-        while end < len(data) and not _SPACE[data[end]]:  # blocks end between words
+        while end < len(data) and not breaks[data[end]]:  # blocks end between words
             end += 1
-        h, s, e, p = _block_words(np.frombuffer(data, np.uint8, end - at, at), stem)
+        h, s, e, p = _block_words(np.frombuffer(data, np.uint8, end - at, at), stem, breaks)
         parts.append((h, s + at, e + at, p))
         at = end
     if len(parts) == 1:
@@ -68,8 +69,8 @@ def word_parts(text: str | None, stem: int = 4) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    return word_parts(text)[0]
+def word_hashes(text: str | None, breaks: np.ndarray = SPACE) -> np.ndarray:
+    return word_parts(text, breaks=breaks)[0]
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
