@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlens.session import materialize
+
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows per ``by`` group in ``order``, numbered 1..k in ``position``.
@@ -18,53 +20,28 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, pos
     return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
 
 
-def abc_classes(
-    df: DataFrame, value: str, tiebreak: str, cuts: tuple[float, float] = (0.8, 0.95), buckets: int = 64
-) -> DataFrame:
+def abc_classes(df: DataFrame, value: str, tiebreak: str, cuts: tuple[float, float] = (0.8, 0.95)) -> DataFrame:
     """Add ``prior_share`` (share of the total held by the rows ranked before) and
     ``class`` A/B/C, ranking by ``value`` descending then ``tiebreak`` ascending.
 
-    The running total is computed without one global order: rows are spread over
-    value buckets whose edges come from Spark's approximate quantile sketch, each
-    bucket is ordered in its own task, and a bucket's offset is the total of the
-    buckets holding larger values. Equal values always share a bucket, so the result
-    is exact. NULL values rank last.
+    The running total is computed without one global order: a distributed sort deals the
+    rows out by value and tiebreak, each part is added up in its own task, and what the parts
+    before it hold is its offset. Many rows with equal values, such as unsold products, spread
+    over several parts. NULL values rank last.
     """
-    v = F.col(value)
-    edges_src = df.select(v.cast("double").alias("v")).where(F.col("v").isNotNull())
-    grid = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(e for e in edges_src.approxQuantile("v", grid, 0.001) if e is not None))
-    b = df.withColumn(
-        "_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(_bucket_of(v.cast("double"), edges))
-    )
-    # One row per bucket, so these windows run over at most ``buckets`` + 1 rows.
-    totals = b.groupBy("_bucket").agg(F.sum(value).alias("_bucket_total"))
+    order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc()]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, because a second sort could draw other borders between the parts.
+    placed = materialize(df.sparkSession, df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    # One row per part, so these windows run over at most ``parts`` rows.
+    totals = placed.groupBy("_part").agg(F.coalesce(F.sum(value), F.lit(0)).alias("_held"))
     offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_total").over(Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_bucket_total").over(Window.partitionBy()).alias("_total"),
+        "_part", (F.sum("_held").over(Window.orderBy("_part")) - F.col("_held")).alias("_offset"), F.sum("_held").over(Window.partitionBy()).alias("_total")
     )
-    within = Window.partitionBy("_bucket").orderBy(v.desc(), F.col(tiebreak).asc())
-    before = F.col("_offset") + F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.col("_total")
-    share = F.when(total != 0, before.cast("double") / total.cast("double"))
-    a, c = cuts
-    cls = F.when(F.col("prior_share").isNull() | (F.col("prior_share") < a), "A").when(
-        F.col("prior_share") < c, "B"
-    ).otherwise("C")
-    out = b.join(F.broadcast(offsets), "_bucket").withColumn("prior_share", share).withColumn("class", cls)
-    return out.drop("_bucket", "_offset", "_total")
-
-
-def _bucket_of(x: Column, edges: list[float]) -> Column:
-    """Number of ``edges`` at or below ``x``, by a balanced tree of comparisons."""
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x < F.lit(edges[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(edges))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))
+    share = F.when(F.col("_total") != 0, before.cast("double") / F.col("_total").cast("double"))
+    first, second = cuts
+    kind = F.when(F.col("prior_share").isNull() | (F.col("prior_share") < first), "A").when(F.col("prior_share") < second, "B").otherwise("C")
+    out = placed.join(F.broadcast(offsets), "_part").withColumn("prior_share", share).withColumn("class", kind)
+    return out.drop("_part", "_offset", "_total")

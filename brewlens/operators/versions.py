@@ -58,8 +58,21 @@ def current_lines(
     df = pos_lines.where(in_period("sold_at", start, end))
     if members_only:
         df = df.where(F.col("member_id").isNotNull())
-    cur = latest_rows(df, LINE_KEY, "ingested_at", cluster_by=RECEIPT_KEY if by_receipt else None)
-    return cur.select(
+    return _with_amounts(latest_rows(df, LINE_KEY, "ingested_at", cluster_by=RECEIPT_KEY if by_receipt else None))
+
+
+def settled_lines(pos_lines: DataFrame, start: str | None = None, end: str | None = None, by_receipt: bool = False) -> DataFrame:
+    """As :func:`current_lines`, but the latest row of a line is chosen before the period
+    applies: a correction that moves a sale out of the period takes the line with it.
+
+    Versions of a line can lie anywhere in the history, so all of it passes the version
+    shuffle; only the columns that a report uses move."""
+    cur = latest_rows(pos_lines, LINE_KEY, "ingested_at", cluster_by=RECEIPT_KEY if by_receipt else None)
+    return _with_amounts(cur.where(in_period("sold_at", start, end)))
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "*",
         net_amount().alias("net"),
         F.to_date("sold_at").alias("sale_date"),

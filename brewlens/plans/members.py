@@ -1,10 +1,12 @@
 """Member analysis: the member base, spend per segment, members against guests, RFM
-scores, category preferences, activity status, tier migration and the member 360 view."""
+scores, category preferences, activity status, tier migration, the member 360 view and
+the win-back mailing list."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlens.functions import (
     SPAN_END,
@@ -13,15 +15,17 @@ from brewlens.functions import (
     YEAR_END,
     YEAR_START,
     day,
+    day_after,
     money,
+    open_on,
     ratio,
     zero_if_null,
 )
 from brewlens.operators.quantiles import count_below, discrete_cut_points
-from brewlens.operators.versions import current_lines
+from brewlens.operators.versions import RECEIPT_KEY, current_lines, settled_lines
 from brewlens.plans.common import current_members, member_lines, visits_of
-from brewlens.session import materialize
-from brewlens.sources import as_tables
+from brewlens.session import materialize, new_work_dir
+from brewlens.sources import as_tables, read_partitions, write_partitions
 
 RFM_PROBS = (0.2, 0.4, 0.6, 0.8)
 
@@ -40,7 +44,9 @@ def member_spend(spark: SparkSession, data, start: str = YEAR_START, end: str =
     visits per buyer and average ticket. Members who never bought stay in the count."""
     t = as_tables(spark, data)
     m = current_members(t.members).select("member_id", "segment")
-    lines = current_lines(t.pos_lines, start, end, members_only=True, by_receipt=True)
+    # Rows of unknown members go before a line's latest row is chosen.
+    known = t.pos_lines.where(F.col("member_id").isNotNull()).join(m.select("member_id"), "member_id", "left_semi")
+    lines = current_lines(known, start, end, by_receipt=True)
     receipts = lines.groupBy("branch_id", "receipt_id", "member_id", "sale_date").agg(F.sum("net").alias("net"))
     r = receipts.join(m, "member_id", "inner")
     spend = r.groupBy("segment").agg(
@@ -210,3 +216,33 @@ def member_360(
         money(zero_if_null(F.col("revenue"), "decimal(27,4)")).alias("revenue"),
         "last_visit", status_of(since, active_days, lapsed_days).alias("status"), "top_category",
     )
+
+
+WINBACK = "member_id bigint, email_hash string, last_visit date, branch_id bigint, product_id bigint, as_of date"
+
+
+def winback_campaign_list(
+    spark: SparkSession, data, as_of: str = SPAN_LAST_DAY, quiet_days: tuple[int, int] = (91, 365), out_dir: str | None = None
+) -> DataFrame:
+    """The mailing list for members who consent to marketing and have gone quiet, each with the
+    open branch they visited most and the product of the current menu they bought most.
+
+    Ties go to the lowest id. The list is written to the folder of its date under ``out_dir``;
+    a rerun replaces that date's list and no other."""
+    t = as_tables(spark, data)
+    out = out_dir or new_work_dir(spark, "winback")
+    lines = settled_lines(t.pos_lines, SPAN_START, day_after(as_of)).where("member_id is not null")
+    last = lines.groupBy("member_id").agg(F.max("sale_date").alias("last_visit"))
+    quiet = last.where(F.datediff(day(as_of), "last_visit").between(*quiet_days))
+    asked = current_members(t.members).where("marketing_opt_in").select("member_id", "email_hash").join(quiet, "member_id")
+    lines = lines.join(asked.select("member_id"), "member_id", "left_semi")
+    on_menu = t.products.where(open_on(day(as_of), "launched_on", "retired_on")).select("product_id")
+    open_branches = t.branches.where(open_on(day(as_of))).select("branch_id")
+    visits = lines.join(open_branches, "branch_id", "left_semi").groupBy("member_id", "branch_id").agg(F.count_distinct("sale_date").alias("n"))
+    bought = lines.where("quantity > 0").join(on_menu, "product_id", "left_semi").select("member_id", "product_id", *RECEIPT_KEY).distinct()
+    bought = bought.groupBy("member_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    most = lambda df, col: df.groupBy("member_id").agg(F.min_by(col, F.struct(-F.col("n"), F.col(col))).alias(col))
+    rows = asked.join(most(visits, "branch_id"), "member_id", "left").join(most(bought, "product_id"), "member_id", "left").withColumn("as_of", day(as_of))
+    schema = T.StructType.fromDDL(WINBACK)
+    write_partitions(rows.select(*schema.fieldNames()), out, ("as_of",))
+    return read_partitions(spark, out, schema).where(F.col("as_of") == day(as_of)).drop("as_of")

@@ -137,41 +137,40 @@ QUALITY_CHECKS = (
 def sales_quality_checks(spark: SparkSession, data, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Raw POS rows failing each data-quality check, one row per check (0 when none fail).
 
-    Row-level checks are counted in one pass; the version checks and the reference
-    checks (anti-joins on the key column alone) enter as scalar subqueries; guest rows never enter the member join, so the NULL member ids
-    (a large share of rows) cannot pile up in one task.
+    One scan serves all checks. Each row is marked with the checks it fails; the marks are added
+    up per distinct row, then per line, where copies and superseded versions show, and then
+    in total. Both sums happen where one shuffle has brought the rows of a line together.
+    Guest rows have no member to look up: each gets a key of its own in that join, so that they
+    don't pile up in one task.
     """
     t = as_tables(spark, data)
-    pos = t.pos_lines
-    row_checks = pos.agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(~in_period("sold_at", start, end)).alias("out_of_span"),
-        F.count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"),
-        F.count_if(F.col("discount_rate").isNull()).alias("null_discount"),
-        F.count_if(F.col("discount_rate") > 1).alias("discount_above_one"),
-        F.count_if(F.col("ingested_at") > F.col("sold_at") + F.expr("INTERVAL 24 HOURS")).alias("late_arrival"),
-        F.count_if(F.col("ingested_at") < F.col("sold_at")).alias("arrived_before_sale"),
+    pos, copy = t.pos_lines, F.xxhash64(*[f.name for f in t.pos_lines.schema.fields])
+    rows = pos.select(*LINE_KEY, "ingested_at", "product_id", "member_id", "sold_at", "quantity", "discount_rate", copy.alias("copy"))
+    # Ids are positive, so the keys of guests can't meet a member's.
+    rows = rows.withColumn("member_key", F.coalesce("member_id", -F.abs(F.col("copy") % 1_000_000_007) - 1))
+    for col, key, dim in (("branch_id", "branch_id", t.branches), ("product_id", "product_id", t.products), ("member_id", "member_key", t.members)):
+        known = dim.select(F.col(col).alias(key)).distinct().withColumn(f"known_{col}", F.lit(True))
+        rows = rows.join(known, key, "left")
+    unknown = lambda col: F.col(col).isNotNull() & F.col(f"known_{col}").isNull()
+    failed = {
+        "out_of_span": ~in_period("sold_at", start, end),
+        "unknown_branch": unknown("branch_id"), "unknown_product": unknown("product_id"), "unknown_member": unknown("member_id"),
+        "nonpositive_quantity": F.col("quantity") <= 0,
+        "null_discount": F.col("discount_rate").isNull(),
+        "discount_above_one": F.col("discount_rate") > 1,
+        "late_arrival": F.col("ingested_at") > F.col("sold_at") + F.expr("INTERVAL 24 HOURS"),
+        "arrived_before_sale": F.col("ingested_at") < F.col("sold_at"),
+    }
+    sums = [F.sum(c).alias(c) for c in failed]
+    lines = rows.repartition(*LINE_KEY)
+    distinct = lines.groupBy(*LINE_KEY, "ingested_at", "copy").agg(
+        (F.count(F.lit(1)) - 1).alias("exact_repeat"), *[F.count_if(test).alias(c) for c, test in failed.items()]
     )
-    distinct_rows = pos.distinct()
-    newest = F.max("ingested_at").over(Window.partitionBy(*LINE_KEY))
-    version_checks = distinct_rows.select(F.col("ingested_at") < newest).toDF("old").agg(
-        F.count(F.lit(1)).alias("distinct_rows"), F.count_if("old").alias("superseded")
-    )
-
-    def unknown(col: str, dim: DataFrame) -> F.Column:
-        keys = dim.select(col).distinct()
-        rows = pos.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        return rows.agg(F.count(F.lit(1))).scalar()
-
-    versions = version_checks.select(F.struct("distinct_rows", "superseded")).scalar()
-    one = row_checks.select(
-        "*",
-        (F.col("all_rows") - versions["distinct_rows"]).alias("exact_repeat"),
-        versions["superseded"].alias("superseded"),
-        unknown("branch_id", t.branches).alias("unknown_branch"),
-        unknown("product_id", t.products).alias("unknown_product"),
-        unknown("member_id", t.members).alias("unknown_member"),
+    versions = distinct.groupBy(*LINE_KEY, "ingested_at").agg(F.count("ingested_at").alias("rows"), F.sum("exact_repeat").alias("exact_repeat"), *sums)
+    per_line = versions.groupBy(*LINE_KEY).agg(
+        (F.sum("rows") - F.coalesce(F.max_by("rows", "ingested_at"), F.lit(0))).alias("superseded"), F.sum("exact_repeat").alias("exact_repeat"), *sums
     )
+    one = per_line.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in QUALITY_CHECKS])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("bad_rows")) for c in QUALITY_CHECKS
     ])).alias("c")

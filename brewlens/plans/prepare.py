@@ -61,8 +61,9 @@ def ingest_pos_lines(
     The current row of a line is its latest-ingested row; a current row selling outside
     ``[start, end)`` or naming a product missing from the menu goes to
     ``<out_dir>/quarantine`` with its reason (see :func:`read_quarantine`), the rest to
-    ``<out_dir>/lines``, both partitioned by month. Only months present in the input are
-    replaced, so loads of other months keep their rows and a rerun doubles nothing.
+    ``<out_dir>/lines``, both partitioned by month (read them with :func:`read_clean_lines` and
+    :func:`read_quarantine`). Every month present in the input is replaced, also where all of
+    its rows are now rejected; loads of other months keep their rows, and a rerun doubles nothing.
     """
     t = as_tables(spark, data)
     out = out_dir or new_work_dir(spark, "ingest")
@@ -79,10 +80,18 @@ def ingest_pos_lines(
     loaded = flagged.select("month").distinct()
     rejected = rejected.unionByName(loaded, allowMissingColumns=True)
     accepted = flagged.where(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
+    # Only partitions that hold a row are replaced: a loaded month without accepted lines gets one
+    # row without a sale date, which takes the place of what was stored.
+    emptied = loaded.join(accepted.select("month").distinct(), "month", "left_anti")
+    accepted = accepted.unionByName(emptied, allowMissingColumns=True)
     write_partitions(rejected, f"{out}/quarantine", ("month",))
     write_partitions(accepted, f"{out}/lines", ("month",))
-    clean = read_partitions(spark, f"{out}/lines", CLEAN_LINES)
-    return clean.select(*CLEAN_COLUMNS)
+    return read_clean_lines(spark, out)
+
+
+def read_clean_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The accepted lines under ``out_dir``."""
+    return read_partitions(spark, f"{out_dir}/lines", CLEAN_LINES).where(F.col("sale_date").isNotNull()).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -284,7 +293,9 @@ def merge_arrivals(
     one Spark job that adds those days' rows to the table; only then is the last applied
     day recorded. Stored rows are never rewritten, and readers see, per line, the row with
     the latest ``ingested_at`` (see :func:`read_merged_lines`). So a job stopped at any
-    point can run again: a row stored twice counts once.
+    point can run again: a row stored twice counts once. Of each line the latest row of every
+    sale month is kept, so that a correction which moves a sale to another month leaves the
+    same rows whether or not both arrive in one job.
 
     The last recorded day may have been merged before it was over. It is opened again, and
     its rows that are not stored yet are added.
@@ -304,8 +315,9 @@ def merge_arrivals(
         chunk = days[i:i + chunk_days]
         lo, hi = chunk[0], chunk[-1] + dt.timedelta(days=1)
         batch = accepted.where((F.col("ingested_at") >= ts(lo)) & (F.col("ingested_at") < ts(hi)))
-        batch = latest_rows(batch, LINE_KEY, "ingested_at").select(
-            *[f.name for f in POS_LINES.fields], month_start("sold_at").alias("month"), month_start("ingested_at").alias("arrival_month")
+        batch = batch.withColumn("month", month_start("sold_at"))
+        batch = latest_rows(batch, (*LINE_KEY, "month"), "ingested_at", cluster_by=LINE_KEY).select(
+            *[f.name for f in POS_LINES.fields], "month", month_start("ingested_at").alias("arrival_month")
         )
         if chunk[0] == done and path_exists(spark, f"{root}/deltas"):
             stored = spark.read.schema(DELTA).parquet(f"{root}/deltas").where(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,9 +72,8 @@ def local_fs_path(path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through Hadoop's FileSystem, so it works for any cluster store."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
+    """Existence check through Hadoop's FileSystem, so it works for any cluster store. A path
+    without a scheme lies in the cluster's default store, as it does for Spark's writers."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -89,6 +89,16 @@ MARKETS = T.StructType([
     T.StructField("metro_tier", T.StringType()),
 ])
 
+PROMOTIONS = T.StructType([
+    T.StructField("promotion_id", T.LongType()),
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("promotion_name", T.StringType()),
+    T.StructField("starts_on", T.DateType()),
+    T.StructField("ends_on", T.DateType()),
+    T.StructField("discount_rate", T.DecimalType(3, 2)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "pos_lines": POS_LINES,
     "branches": BRANCHES,
@@ -96,6 +106,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "members": MEMBERS,
     "sales_targets": SALES_TARGETS,
     "markets": MARKETS,
+    "promotions": PROMOTIONS,
 }
 
 
@@ -186,6 +197,10 @@ class CafeTables:
     def markets(self) -> DataFrame:
         return self.table("markets")
 
+    @property
+    def promotions(self) -> DataFrame:
+        return self.table("promotions")
+
 
 def as_tables(spark: SparkSession, data: "str | CafeTables") -> CafeTables:
     """Accept a folder of raw tables or an existing :class:`CafeTables`."""

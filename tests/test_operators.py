@@ -22,16 +22,18 @@ def _abc_brute(rows, cuts=(0.8, 0.95)):
     return out
 
 
-@pytest.mark.parametrize("buckets", [2, 4, 64])
-def test_abc_classes_match_brute_force(spark, buckets):
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_abc_classes_match_brute_force(spark, parts):
     # Ties inside and across rows, zero values and NULLs.
     values = [50, 20, 20, 20, 5, 5, 0, 0, None, 3, 1, 120, 7, 7, 7, 7, 2]
     rows = [(i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "product_id long, revenue long").repartition(3)
-    got = {
-        r["product_id"]: (r["prior_share"], r["class"])
-        for r in abc_classes(df, "revenue", "product_id", buckets=buckets).collect()
-    }
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = {r["product_id"]: (r["prior_share"], r["class"]) for r in abc_classes(df, "revenue", "product_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     want = _abc_brute(rows)
     assert set(got) == set(want)
     for pid, (share, cls) in want.items():
