@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("pos_lines", "branches", "products", "members", "sales_targets", "markets")
+TABLES = ("pos_lines", "branches", "products", "members", "sales_targets", "markets", "promotions")
 
 
 def duck_rows(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
