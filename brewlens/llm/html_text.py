@@ -11,8 +11,9 @@ the attribute ``data-main``. ``sample_pages`` builds such pages in many layouts;
 own to fit a site.
 
 A block's text has its character references decoded and white space turned into single
-spaces; blocks are joined in page order by a space. Scripts, styles, templates, comments and
-the head are never text. Null and empty pages give the empty text.
+spaces; blocks are joined in page order by a space. Scripts, styles, templates, drawings,
+comments, forms, buttons, field labels and the head are never text. Null and empty pages give
+the empty text.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 
 #: Formulas stand within a line, as do all their parts.
 MATH = frozenset("math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
-INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark q s samp select small span strike strong sub sup textarea time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style noscript template title svg iframe object canvas audio video".split())
+UNSEEN = frozenset("head script style noscript template title svg iframe object canvas audio video button label legend select textarea datalist".split())
+#: Some sites wrap the whole page in one form; a form around one of these is no form to a reader.
+LAYOUT = frozenset("main article nav h1".split())
 #: What may stand in a head. Anything else ends it, as </head> can be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An opening tag ends these open elements, if no element of the second set lies between.
@@ -79,7 +82,8 @@ class Page(HTMLParser):
         if tag not in IN_HEAD:
             self._end_head()
         if tag in VOID:
-            self.buffer.append(" ")
+            if tag != "wbr":  # a place where a long word may be broken, not a space
+                self.buffer.append(" ")
             return
         ends, stops = CLOSES.get(tag, ((), ()))
         if tag not in INLINE and tag not in UNSEEN:
@@ -88,8 +92,8 @@ class Page(HTMLParser):
             if self.open[at][0] in ends:
                 self._end(at)
                 break
-            if self.open[at][0] in stops:
-                break
+            if self.open[at][0] in stops or self.open[at][0] in UNSEEN - {"label"}:
+                break  # what lies inside a drawing or a button ends nothing outside it
         node = self.open[-1][1]
         if tag not in INLINE:
             self._flush()
@@ -119,6 +123,15 @@ class Page(HTMLParser):
             if self.links:
                 self.linked[self.open[-1][1]] += len(data)
 
+    def in_form(self) -> list[bool]:
+        """Whether each node is part of a form."""
+        layout, out = [t in LAYOUT for t in self.tags], [False]
+        for i in range(len(self.tags) - 1, 0, -1):
+            layout[self.parent[i]] |= layout[i]
+        for i in range(1, len(self.tags)):
+            out.append(out[self.parent[i]] or (self.tags[i] == "form" and not layout[i]))
+        return out
+
     def features(self) -> list[list[int]]:
         """Active buckets of each node. Length and link share cover what is below it."""
         size, linked = self.size.copy(), self.linked.copy()
@@ -187,7 +200,8 @@ def train(pages: list[str], epochs: int = 6, rate: float = 0.3) -> tuple[np.ndar
 def main_text(html: str | None, model: tuple[np.ndarray, np.ndarray]) -> str:
     page = Page(html)
     content, _ = marginals(np.array([model[0][f].sum() for f in page.features()]), page.parent, model[1])
-    return " ".join(text for node, text in page.runs if content[node] >= 0.5)
+    form = page.in_form()
+    return " ".join(text for node, text in page.runs if content[node] >= 0.5 and not form[node])
 
 
 def sample_pages(n: int = PAGES, seed: int = 11) -> list[str]:
