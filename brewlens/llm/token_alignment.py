@@ -39,7 +39,7 @@ from brewlens.llm.packing import encoder
 RANGE = 1 << 16  # characters of a long text that one fragment covers
 REACH = 1 << 12  # how far from a range's border a safe space is looked for
 FAN = 16  # fragments joined at a time
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 TOGETHER = 500  # words encoded in one call
 SHIFT = 32  # a link is one number: A's id, then B's
 _aligners: dict[int, Aligner] = {}
@@ -101,7 +101,11 @@ class Words(NamedTuple):
     n_b: np.ndarray
     first: np.ndarray
     links: np.ndarray
-    groups: list[str]
+    tokens: tuple[np.ndarray, ...]
+
+    def groups(self) -> list[str]:
+        """Each word's groups as text."""
+        return _group_texts(*self.tokens, self.first)
 
 
 class Aligner:
@@ -150,7 +154,7 @@ class Aligner:
         first = np.concatenate(([0], np.cumsum(n_groups)))
         return Words(
             {w: i for i, w in enumerate(order)}, np.array(ok, bool), count(ends_a), count(ends_b), first,
-            (a[at_a] << SHIFT) | b[at_b], _group_texts(a, b, at_a, at_b, first),
+            (a[at_a] << SHIFT) | b[at_b], (a, b, at_a, at_b),
         )
 
 
@@ -172,16 +176,17 @@ def _group_texts(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarra
     """For each word its groups as text. All tokens are put in order (a group's of A, then its of B)
     and written at once: every id in a field of fixed width, whose padding is taken out."""
     size_a, size_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
-    before_a, before_b = np.repeat(np.cumsum(size_b) - size_b, size_a), np.repeat(np.cumsum(size_a), size_b)
-    ids, mark = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ",", "S1")
-    place_a, place_b = np.arange(len(a)) + before_a, np.arange(len(b)) + before_b
-    ids[place_a], ids[place_b] = a, b
-    mark[place_a[at_a]], mark[place_b[at_b]] = "|", ";"
-    fields = np.char.add(ids.astype("S8"), mark)
+    place_a = np.arange(len(a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)
+    place_b = np.arange(len(b)) + np.repeat(np.cumsum(size_a), size_b)
+    kinds = np.array([f"{i}{mark}" for i in range(max(a.max(initial=0), b.max(initial=0)) + 1) for mark in ",|;"], "S")
+    kind = np.zeros(len(a) + len(b), np.int64)
+    kind[place_a], kind[place_b] = 3 * a, 3 * b
+    kind[place_a[at_a]] += 1  # a group's last token of A
+    kind[place_b[at_b]] += 2
     last = np.concatenate(([0], place_b[at_b] + 1))[first]  # where each word's tokens end
-    width = np.concatenate(([0], np.cumsum(np.char.str_len(fields))))[last]
-    text = fields.tobytes().replace(b"\0", b"").decode()
-    return [text[x : max(x, y - 1)] for x, y in zip(width[:-1], width[1:])]
+    width = np.concatenate(([0], np.cumsum(np.char.str_len(kinds)[kind])))[last]
+    text = kinds[kind].tobytes().replace(b"\0", b"").decode()
+    return [text[x : max(x, y - 1)] for x, y in zip(width[:-1].tolist(), width[1:].tolist())]
 
 
 def _aligner(shared: Broadcast) -> Aligner:
@@ -352,7 +357,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
     def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_blocks(batches, 1, BLOCK_BYTES):
             block = _block(_aligner(shared), part.column(1).to_pylist())
-            words, groups = block.words, np.array(block.words.groups, object)
+            words, groups = block.words, np.array(block.words.groups(), object)
             by_word = lambda of_link: np.diff(np.concatenate(([0], np.cumsum(of_link)))[words.first])
             known = np.isin(words.links, corpus.value.link)  # links of lost texts alone aren't in the corpus
             best, n = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
