@@ -120,6 +120,32 @@ def test_repeated_passages(spark):
     assert all(r.other_id in {1, 2, 3} - {r.doc_id} for r in got)
 
 
+@pytest.mark.parametrize("per_task", [30, 200_000])
+def test_repeated_passages_of_random_texts(spark, monkeypatch, per_task):
+    """Few different words, so that passages overlap, repeat and differ on either side."""
+    monkeypatch.setattr(repeated_passages, "SUFFIXES_PER_TASK", per_task)
+    rng, n = random.Random(per_task), 8
+    phrases = [rng.choices("abcde", k=rng.randrange(3, 14)) for _ in range(12)]
+    rows = [(i, [w for p in rng.choices(phrases, k=rng.randrange(0, 9)) for w in p + rng.choices("vwxyz", k=rng.randrange(0, 3))]) for i in range(60)]
+    holders: dict[tuple, set] = {}
+    for i, words in rows:
+        for a in range(len(words) - n + 1):
+            holders.setdefault(tuple(words[a : a + n]), set()).add(i)
+    want = []
+    for i, words in rows:
+        for a in range(len(words) - n + 1):
+            others = holders[tuple(words[a : a + n])] - {i}
+            if others:
+                other = min(others) if min(others) < i else max(others)
+                if want and want[-1][0] == i and want[-1][2] >= a:
+                    want[-1] = (i, want[-1][1], a + n, min(want[-1][3], other))
+                else:
+                    want.append((i, a, a + n, other))
+    docs = _table(spark, [(i, " ".join(w)) for i, w in rows])
+    got = repeated_passages.repeated_passages(docs, words=n, gram=4).collect()
+    assert len(want) > 40 and sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in got) == want
+
+
 def test_a_passage_is_found_among_many_that_share_part_of_it(spark):
     rng = random.Random(3)
     fresh = lambda n: [f"u{rng.random()}" for _ in range(n)]
