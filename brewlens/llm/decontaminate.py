@@ -25,6 +25,7 @@ from brewlens.llm.common import stored, whole
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 SLOP = 5
+STRETCH = 32  # words of a text that are matched together
 SHARE = 20  # contaminated: at least one word in SHARE lies in a benchmark passage
 
 
@@ -80,7 +81,15 @@ def find_matches(index: DataFrame, items: DataFrame, n: int = WINDOW_WORDS, slop
         found = index.select("row", "pos", "term").join(probe, "term")
         return found.select("row", "item", "p1", "p2", (F.col("pos") - F.col("place")).alias(f"shift_{end}"))
 
-    both = shifted("first").join(shifted("second"), ["row", "item", "p1", "p2"])
+    # Starts are compared within a stretch of the text only: a text that repeats a word often
+    # then yields pairs in proportion to its length.
+    def stretch(shift: Column) -> Column:
+        return F.floor(shift / STRETCH)
+
+    reach = F.sequence(stretch(F.col("shift_first") - slop), stretch(F.col("shift_first") + slop))
+    both = shifted("first").withColumn("stretch", F.explode(reach)).join(
+        shifted("second").withColumn("stretch", stretch(F.col("shift_second"))), ["row", "item", "p1", "p2", "stretch"]
+    )
     both = stored(both.filter(F.abs(F.col("shift_first") - F.col("shift_second")) <= slop), "near-starts")
     near = both.select("row", "item").distinct()
 

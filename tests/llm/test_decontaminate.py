@@ -61,6 +61,14 @@ def test_close_words_are_a_proximity_match(spark):
     assert got == {1: (0, 1), 2: (0, 0)}
 
 
+def test_a_long_text_that_repeats_one_word(spark):
+    """Its word pairs would be 1.6 billion if every place were compared with every other."""
+    docs = spark.createDataFrame([(1, "go " * 40_000), (2, "go " * 12 + "away")], "doc_id long, text string")
+    bench = spark.createDataFrame([("q", "go " * 15)], "item_id string, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.contaminated) for r in decontaminate.contamination(docs, bench).collect()}
+    assert got == {1: (40_000, 40_000, True), 2: (13, 0, False)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words here")], "doc_id long, text string")
     bench = spark.createDataFrame([("q", "some words")], "item_id string, text string")
