@@ -3,6 +3,10 @@
 Toxic documents go first, then exact copies, near copies and documents that hold benchmark
 passages; what is left is packed into sequences of 1024 tokens. Each stage reads what the one
 before it wrote, so a stopped run can go on from its last table.
+
+Null and empty texts are equal, so one row of them passes the exact copies; it is packed as the
+end token alone. Rows with a null id are kept and judged like others. Other columns of the
+documents stay as they are until packing. An empty table gives no sequences.
 """
 
 from __future__ import annotations
