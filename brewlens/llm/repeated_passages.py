@@ -133,21 +133,23 @@ def _in_several(suffixes: DataFrame, length: int, gram: int) -> DataFrame:
             low, high = row[edge[:-1]], row[edge[1:] - 1]
             # Suffixes that begin like the first or last one may go on in other tasks; their runs keep their hash.
             outer = ((head == head[0]) | (head == head[-1]))[low]
-            group = np.repeat(np.arange(len(low)), np.diff(edge))
-            at = np.flatnonzero(((rank[low] != rank[high]) | outer)[group])
-            group = group[at]
+            keep = (rank[low] != rank[high]) | outer
+            sizes, at = np.diff(edge)[keep], np.flatnonzero(np.repeat(keep, np.diff(edge)))
+            places = pa.StructArray.from_arrays([doc.take(pa.array(row[at])), pa.array(start[at])], ["doc_id", "start"])
             yield from pa.table({
-                "doc_id": doc.take(pa.array(row[at])), "start": pa.array(start[at]), "low": doc.take(pa.array(low[group])),
-                "high": doc.take(pa.array(high[group])), "run": pa.array(run[at], mask=~outer[group]),
-            }).to_batches(100_000)
+                "run": pa.array(run[edge[:-1]][keep], mask=~outer[keep]), "low": doc.take(pa.array(low[keep])), "high": doc.take(pa.array(high[keep])),
+                "places": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), places),
+            }).to_batches(10_000)
 
     array = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    found = stored(array.mapInArrow(work, f"doc_id {kind}, start long, low {kind}, high {kind}, run long"), "passage-runs")
+    schema = f"run long, low {kind}, high {kind}, places array<struct<doc_id: {kind}, start: long>>"
+    found = stored(array.mapInArrow(work, schema), "passage-runs")
+    # A task has one row for each run, however often it occurs, so few rows are joined.
     outer = found.filter("run is not null")
     ends = outer.groupBy("run").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high")
     # Written first, so that Spark knows its size when it chooses the join.
     outer = outer.drop("low", "high").join(stored(ends, "passage-ends"), "run")
-    return found.filter("run is null").unionByName(outer).select(
+    return found.filter("run is null").unionByName(outer).select("low", "high", F.inline("places")).select(
         "doc_id", "start", F.when(F.col("low") != F.col("doc_id"), F.col("low")).otherwise(F.col("high")).alias("other_id")
     )
 
