@@ -2,20 +2,24 @@
 
 Plain e-mail and IP addresses, card and phone numbers are found as they stand. Then small
 transducers rewrite the disguised parts of a text: look-alike and full-width characters,
-invisible ones, spelled-out digits, and "at" and "dot" written as words. Each output character
+invisible ones, spelled-out digits, and "at" and "dot" written as words. Each rewritten stretch
 remembers which source characters it came from, so what is found in the rewritten text is
 reported by its place in the source. A plain find always stays; a disguised one is added when
 it overlaps no plain find of its kind.
 
-Spans are in code points, end exclusive.
+Spans are in code points, end exclusive. A null or empty text has none.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 
 KINDS = ("email", "ip", "card", "phone")
+COPIED = -1
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
@@ -82,33 +86,40 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return _emails(text) + _numbers(text)
 
 
-def rewrite(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and where each of its characters starts and ends in ``text``."""
-    out, starts, ends, at = [], [], [], 0
+def rewrite(text: str) -> tuple[str, Callable[[int], tuple[int, int]]]:
+    """The text without disguises, and a function that tells where in ``text`` one of its
+    characters starts and ends. It keeps three numbers per copied or rewritten stretch."""
+    out, length, at = [], 0, 0
+    places, sources, ends = array("q"), array("q"), array("q")
 
     def put(s: str, a: int, b: int) -> None:
-        out.append(s)
-        starts.extend([a] * len(s))
-        ends.extend([b] * len(s))
-
-    def copy(a: int, b: int) -> None:
-        out.append(text[a:b])
-        starts.extend(range(a, b))
-        ends.extend(range(a + 1, b + 1))
+        nonlocal length
+        if s:
+            out.append(s)
+            places.append(length)
+            sources.append(a)
+            ends.append(b)
+            length += len(s)
+
+    def source(i: int) -> tuple[int, int]:
+        k = bisect_right(places, i) - 1
+        if ends[k] != COPIED:
+            return sources[k], ends[k]
+        start = sources[k] + i - places[k]
+        return start, start + 1
 
     for m in _REWRITE.finditer(text):
-        copy(at, m.start())
+        put(text[at : m.start()], at, COPIED)
         a, at = m.span()
         if m["char"]:
-            plain = "" if m[0] in _HIDDEN else _ALIKE.get(m[0]) or unicodedata.normalize("NFKC", m[0])
-            put(plain, a, at)
+            put("" if m[0] in _HIDDEN else _ALIKE.get(m[0]) or unicodedata.normalize("NFKC", m[0]), a, at)
         elif m["digits"]:
             for w in re.finditer(r"[a-z]+", m[0].lower()):
                 put("+" if w[0] == "plus" else _DIGITS[w[0]], a + w.start(), a + w.end())
         else:
             put("@" if m["at"] else ".", a, at)
-    copy(at, len(text))
-    return "".join(out), starts, ends
+    put(text[at:], at, COPIED)
+    return "".join(out), source
 
 
 def _disguised(text: str) -> bool:
@@ -125,13 +136,14 @@ def find_personal_data(text: str | None) -> tuple[list[tuple[str, int, int]], li
     plain = sorted(plain_spans(text), key=order)
     if not _disguised(text):
         return plain, plain
-    changed, starts, ends = rewrite(text)
-    taken, more = {}, []
-    for kind, a, b in plain:
-        taken.setdefault(kind, []).append((a, b))
+    changed, source = rewrite(text)
+    more = []
     if changed != text:
+        taken = {kind: [(a, b) for k, a, b in plain if k == kind] for kind in KINDS}
         for kind, a, b in plain_spans(changed):
-            a, b = starts[a], ends[b - 1]
-            if not any(a < y and x < b for x, y in taken.get(kind, ())):
+            a, b = source(a)[0], source(b - 1)[1]
+            # Plain spans of a kind don't overlap, so only the last one that starts before b can reach a.
+            before = bisect_left(taken[kind], (b,)) - 1
+            if before < 0 or taken[kind][before][1] <= a:
                 more.append((kind, a, b))
     return plain, sorted(plain + more, key=order)

@@ -74,12 +74,20 @@ def test_exact_copies(spark, corpus):
     want = sorted(
         (i or 0, lowest(groups[key(t)]), len(groups[key(t)]), i == lowest(groups[key(t)]), hashlib.sha256(key(t).encode()).hexdigest()) for i, t in rows
     )
-    for bits in (exact_copies.MOST_BITS, 1 << 15):  # a crowded filter only sends more rows to the second pass
+    for bits in (exact_copies.MOST_BITS, 1 << 11):  # small filters take several ranges of keys
         got = exact_copies.find_copies(_table(spark, rows), filter_bits=bits).collect()
         assert sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got) == want
-    kept = exact_copies.drop_copies(_table(spark, rows))
-    assert kept.columns == ["doc_id", "text", "hash", "row", "dropped_id", "class"]
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(lowest(ids) for ids in groups.values())
+        kept = exact_copies.drop_copies(_table(spark, rows), filter_bits=bits)
+        assert kept.columns == ["doc_id", "text", "hash", "row", "dropped_id", "class"]
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(lowest(ids) for ids in groups.values())
+
+
+def test_ranges_of_keys_leave_no_gap():
+    for rows, most in ((0, 1 << 28), (1, 1 << 11), (1000, 1 << 11), (20_000_000_000, 1 << 28)):
+        bounds = exact_copies._ranges(rows, most)
+        assert bounds[0][0] == -(2**63) and bounds[-1][1] == 2**63 - 1
+        assert all(a[1] + 1 == b[0] for a, b in zip(bounds, bounds[1:]))
+        assert rows * 16 <= most * len(bounds)
 
 
 @pytest.mark.parametrize("n", [2, 5])
