@@ -10,8 +10,10 @@ Thresholds are calibrated by language on labelled rows that training did not use
 language is told from the text's own words, so a score depends on the text alone. Scores are
 shifted so that 0.5 is the threshold in every language.
 
-Training takes a bounded sample (``SAMPLE`` labelled rows at most, as many toxic as clean where
-there are enough). Without labelled rows of both classes every score is 0.
+Training takes every labelled row outside the held-out fold. Word counts and thresholds are
+aggregates over all of them. For the weights, the rows are dealt into parts; each part learns from
+the same start, and the mean of all parts is the model. Only word counts, score counts and one
+model reach the driver. Without labelled rows of both classes every score is 0.
 """
 
 from __future__ import annotations
@@ -20,13 +22,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewlens.llm.common import stored
 from brewlens.llm.words import word_parts
 
-SAMPLE = 6000
+PART_TEXTS = 4000  # texts that one part learns from, about
+PART_BYTES = 32 << 20
+SLICE = 8192  # weights that travel together when models are averaged
+STEP = 0.01  # width of a score bin for the thresholds
 BUCKETS = 1 << 16
 SIZE = 6
 WIDTHS = (1, 2, 3)
@@ -102,81 +109,154 @@ class Model:
                     np.subtract.at(self.embed, rows[seen, column], change)
 
 
-def _log_odds(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How much more often each bucket occurs in toxic texts, in units of its own noise."""
-    seen = np.zeros((2, BUCKETS))
-    for rows, y in zip(texts, labels):
-        seen[int(y), np.unique(rows)] += 1
-    clean, toxic = seen
-    n = np.bincount(labels.astype(int), minlength=2)
+def _log_odds(toxic: np.ndarray, clean: np.ndarray, n: tuple[int, int]) -> np.ndarray:
+    """How much more often each bucket occurs in toxic texts, in units of the noise that
+    ``PART_TEXTS`` texts have (or fewer, if there are no more). ``n`` counts clean and toxic texts."""
     odds = np.log((toxic + 0.5) / (n[1] - toxic + 0.5)) - np.log((clean + 0.5) / (n[0] - clean + 0.5))
     noise = np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5) + 1 / (n[1] - toxic + 0.5) + 1 / (n[0] - clean + 0.5))
-    return np.clip(odds / noise, 0, 10)
+    return np.clip(odds / noise * min(1.0, (PART_TEXTS / max(sum(n), 1)) ** 0.5), 0, 10)
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the fewest errors, classes weighted equally; between two scores."""
-    order = np.argsort(scores)
-    s, y = scores[order], labels[order]
-    missed = np.concatenate(([0], np.cumsum(y))) / max(y.sum(), 1)
-    false = 1 - np.concatenate(([0], np.cumsum(1 - y))) / max((1 - y).sum(), 1)
-    ends = np.concatenate(([s[0] - 2], s, [s[-1] + 2]))
+def _best_threshold(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The cut with the fewest errors, classes weighted equally; between two of the ascending
+    ``scores``, of which each has its number of toxic and clean texts."""
+    missed = np.concatenate(([0], np.cumsum(toxic))) / max(toxic.sum(), 1)
+    false = 1 - np.concatenate(([0], np.cumsum(clean))) / max(clean.sum(), 1)
+    ends = np.concatenate(([scores[0] - 2], scores, [scores[-1] + 2]))
     cost = missed + false
     best = np.flatnonzero(cost <= cost.min() + 1e-9)
     cut = best[np.argmax(ends[best + 1] - ends[best])]
     return float((ends[cut] + ends[cut + 1]) / 2)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, languages: list[str | None], seed: int = 7) -> Model | None:
-    """Fit on word buckets. Every fifth text sets the thresholds, the others the weights."""
-    labels = np.asarray(labels, float)
-    if len(set(labels.tolist())) < 2:
-        return None
-    rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
-    held, fit = order[::5], order[np.arange(len(order)) % 5 > 0]
-    embed = rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
-    embed[:, 0] = _log_odds([texts[i] for i in fit], labels[fit]) / 4
-    filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
-    for w in filters:
-        w[:, 0] = np.abs(w[:, 0]) + 0.5 / len(w)
-    names = sorted({x or "" for x in languages})
-    profile = np.full((BUCKETS, len(names)), 0.1, np.float32)
-    for i in fit:
-        np.add.at(profile[:, names.index(languages[i] or "")], texts[i][:, 0], 1)
-    model = Model(embed, filters, np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -1.0, np.log(profile / profile.sum(0)), np.zeros(len(names)))
-    for epoch in range(EPOCHS):
-        for i in rng.permutation(fit):
-            model.learn(texts[i], labels[i], 0.05 / (1 + epoch))
-    raw = np.array([model.raw(texts[i]) for i in held])
-    spoken = np.array([model.language(texts[i]) for i in held])
-    overall = _best_threshold(raw, labels[held]) if len(held) else 0.0
-    for k in range(len(names)):
-        own = spoken == k
-        enough = min(labels[held][own].sum(), (1 - labels[held][own]).sum()) >= 5
-        model.thresholds[k] = _best_threshold(raw[own], labels[held][own]) if enough else overall
-    return model
+def _unpack(rows: bytes) -> np.ndarray:
+    return np.frombuffer(rows, np.uint16).reshape(-1, 2).astype(np.int32)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> tuple[list[np.ndarray], np.ndarray, list[str | None]]:
-    """Word buckets, labels and languages of up to ``limit`` labelled rows outside fold 0.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows, lang, toxic, mark`` of every labelled text outside fold 0: its word buckets and a
+    hash of them, by which texts are dealt.
 
     ``docs`` has doc_id, text and lang; ``labels`` has doc_id and toxic."""
-    known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id") != 0)).select("doc_id", "toxic")
-    order = F.xxhash64("doc_id", F.lit(3))
-    chosen = [known.filter(F.col("toxic") == y).orderBy(order, "doc_id").limit(limit // 2) for y in (0, 1)]
-    chosen = chosen[0].union(chosen[1]).dropDuplicates(["doc_id"])
+    known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id") != 0))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [buckets(t).tobytes() for t in batch.column(0).to_pylist()]
+            rows = [buckets(t).astype(np.uint16).tobytes() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], ["rows", "lang", "toxic"])
 
-    # At most ``limit`` ids and labels are broadcast, and as many rows come back.
-    joined = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", F.col("lang").cast("string").alias("lang"), "toxic")
-    got = joined.mapInArrow(hashed, "rows binary, lang string, toxic int").limit(limit).collect()
-    got.sort(key=lambda r: (r.toxic, bytes(r.rows)))
-    return [np.frombuffer(r.rows, np.int32).reshape(-1, 2) for r in got], np.array([r.toxic for r in got]), [r.lang for r in got]
+    joined = docs.filter(fold("doc_id") != 0).select("doc_id", "text", "lang").join(known, "doc_id")
+    texts = joined.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), "toxic").mapInArrow(hashed, "rows binary, lang string, toxic int")
+    return stored(texts.withColumn("mark", F.xxhash64("rows")), "labelled-texts")
+
+
+def _word_counts(texts: DataFrame) -> pd.DataFrame:
+    """``lang, toxic, bucket, texts, uses``: how many texts hold a bucket, and how often it is a word's."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[str, int], np.ndarray] = {}
+        for batch in batches:
+            for rows, lang, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                held, uses = found.setdefault((lang, toxic), np.zeros((2, BUCKETS), np.int64))
+                rows = _unpack(rows)
+                held[np.unique(rows)] += 1
+                np.add.at(uses, rows[:, 0], 1)
+        for (lang, toxic), counts in found.items():
+            at = np.flatnonzero(counts.any(0))
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(at), "toxic": pa.array([toxic] * len(at), pa.int32()), "bucket": pa.array(at, pa.int32()), "texts": counts[0, at], "uses": counts[1, at]})
+
+    counts = texts.select("rows", "lang", "toxic").mapInArrow(count, "lang string, toxic int, bucket int, texts long, uses long")
+    return counts.groupBy("lang", "toxic", "bucket").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")).toPandas()
+
+
+def _start(texts: DataFrame, n: tuple[int, int], names: list[str], seed: int) -> Model:
+    """The model before training: word counts, and the rest at random."""
+    rng, counts = np.random.default_rng(seed), _word_counts(texts)
+    held, profile = np.zeros((2, BUCKETS)), np.full((BUCKETS, len(names)), 0.1, np.float32)
+    np.add.at(held, (counts["toxic"], counts["bucket"]), counts["texts"])
+    np.add.at(profile, (counts["bucket"], [names.index(x) for x in counts["lang"]]), counts["uses"])
+    embed = rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
+    embed[:, 0] = _log_odds(held[1], held[0], n) / 4
+    filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
+    for w in filters:
+        w[:, 0] = np.abs(w[:, 0]) + 0.5 / len(w)
+    return Model(embed, filters, np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -1.0, np.log(profile / profile.sum(0)), np.zeros(len(names)))
+
+
+def _fit_weights(texts: DataFrame, model: Model, parts: int, seed: int) -> None:
+    """Let each part of ``texts`` learn from ``model``, and take the mean weights into it."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def learn(part: pd.DataFrame) -> pd.DataFrame:
+        start, part = shared.value, part.sort_values(["mark", "toxic"])
+        own = Model(start.embed.copy(), [w.copy() for w in start.filters], start.out.copy(), start.bias, start.languages, start.thresholds)
+        rows, rng = [_unpack(r) for r in part["rows"]], np.random.default_rng(seed)
+        labels = part["toxic"].to_numpy(float)
+        for epoch in range(EPOCHS):
+            for i in rng.permutation(len(rows)):
+                own.learn(rows[i], labels[i], 0.05 / (1 + epoch))
+        flat = np.concatenate([own.embed.ravel(), *(w.ravel() for w in own.filters), own.out, [own.bias]]).astype(np.float32)
+        starts = range(0, len(flat), SLICE)
+        return pd.DataFrame({"slice": [i // SLICE for i in starts], "part": part["part"].iloc[0], "texts": len(rows), "weights": [flat[i : i + SLICE].tobytes() for i in starts]})
+
+    def mean(same: pd.DataFrame) -> pd.DataFrame:
+        same = same.sort_values("part")
+        weights = sum(n * np.frombuffer(w, np.float32).astype(float) for n, w in zip(same["texts"], same["weights"])) / same["texts"].sum()
+        return pd.DataFrame({"slice": same["slice"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+
+    dealt = texts.select(F.pmod(F.shiftright("mark", 8), F.lit(parts)).alias("part"), "rows", "toxic", "mark")
+    learnt = dealt.groupBy("part").applyInPandas(learn, "slice int, part long, texts long, weights binary")
+    slices = sorted(learnt.groupBy("slice").applyInPandas(mean, "slice int, weights binary").collect())
+    flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in slices])
+    sizes = [model.embed.size, *(w.size for w in model.filters), model.out.size]
+    embed, *filters, out, bias = np.split(flat, np.cumsum(sizes))
+    model.embed, model.out, model.bias = embed.reshape(model.embed.shape), out, float(bias[0])
+    model.filters = [new.reshape(w.shape) for new, w in zip(filters, model.filters)]
+
+
+def _set_thresholds(texts: DataFrame, model: Model) -> None:
+    """Calibrate ``model`` by language on ``texts``, from counts by score in steps of ``STEP``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_unpack(r) for r in batch.column(0).to_pylist()]
+            at = [round(min(max(shared.value.raw(r), -30.0), 30.0) / STEP) for r in rows]
+            yield pa.RecordBatch.from_arrays([pa.array([shared.value.language(r) for r in rows], pa.int32()), pa.array(at, pa.int32()), batch.column(1)], ["spoken", "at", "toxic"])
+
+    rated = texts.select("rows", "toxic").mapInArrow(rate, "spoken int, at int, toxic int")
+    bins = rated.groupBy("spoken", "at").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
+    if bins.empty:
+        return
+
+    def cut(some: pd.DataFrame) -> float:
+        some = some.groupby("at")[["toxic", "clean"]].sum().sort_index()
+        return _best_threshold(some.index.to_numpy() * STEP, some["toxic"].to_numpy(), some["clean"].to_numpy())
+
+    model.thresholds[:] = cut(bins)
+    for k, own in bins.groupby("spoken"):
+        if min(own["toxic"].sum(), own["clean"].sum()) >= 5:
+            model.thresholds[k] = cut(own)
+
+
+def train(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model | None:
+    """Fit on all labelled texts. About every fifth sets the thresholds, the others the weights."""
+    texts = labelled_texts(docs, labels)
+    held = F.pmod("mark", F.lit(5)) == 0
+    fit = texts.filter(~held)
+    sums = texts.groupBy("lang").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("texts"), F.count_if(~held).alias("fit"),
+        F.sum(F.when(~held, F.col("toxic")).otherwise(0)).alias("fit_toxic"), F.sum(F.length("rows")).alias("bytes"),
+    ).collect()  # one row for each language
+    total = {c: sum(r[c] for r in sums) for c in ("toxic", "texts", "fit", "fit_toxic", "bytes")}
+    if total["toxic"] in (0, total["texts"]):
+        return None
+    model = _start(fit, (total["fit"] - total["fit_toxic"], total["fit_toxic"]), sorted(r.lang for r in sums), seed)
+    if total["fit"]:
+        _fit_weights(fit, model, max(1, round(total["fit"] / PART_TEXTS), total["bytes"] // PART_BYTES), seed)
+    _set_thresholds(texts.filter(held), model)
+    return model
 
 
 def score_texts(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,15 +273,15 @@ def score_texts(docs: DataFrame, model: Model | None, id_col: str = "doc_id", te
     return rows.mapInArrow(work, f"doc_id {rows.dtypes[0][1]}, score double")
 
 
-def classify(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``."""
-    scored = score_texts(docs, train(*labelled_sample(docs, labels, limit)))
+    scored = score_texts(docs, train(docs, labels))
     return scored.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows scored 0.5 or more, all columns as they were."""
-    shared = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs, labels, limit)))
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 
     @F.pandas_udf("boolean")
     def clean(texts):

@@ -35,6 +35,18 @@ def test_toxicity_without_labels_or_texts(spark):
     assert toxicity.classify(docs.filter("false"), labels).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts; every tenth is labelled toxic and holds the word that marks it.
+    toxic = (F.col("id") % 10 == 0).cast("int")
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("word"), F.col("id") % 97, F.when(toxic == 1, "grubby").otherwise("tidy")).alias("text"), F.lit("en").alias("lang"))
+    labels = spark.range(9000).select(F.col("id").alias("doc_id"), toxic.alias("toxic"))
+    learnable = labels.filter(toxicity.fold("doc_id") != 0)
+    used = toxicity.labelled_texts(docs, labels)
+    assert used.count() == learnable.count() > 6000
+    assert used.agg(F.sum("toxic")).first()[0] == learnable.agg(F.sum("toxic")).first()[0]
+    assert toxicity.classify(docs, labels).join(labels, "doc_id").filter("predicted != toxic").count() == 0
+
+
 def test_tree_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     parent, unary, edge = [-1, 0, 0, 1, 1, 2], rng.normal(0, 1, 6), rng.normal(0, 1, (2, 2))
