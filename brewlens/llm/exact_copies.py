@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlens.llm.common import stored, whole
-from brewlens.llm.key_filter import BITS_PER_KEY, MOST_BITS, build_filter, filter_column
+from brewlens.operators.key_filter import BITS_PER_KEY, MOST_BITS, build_filter, filter_column
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 

@@ -42,7 +42,7 @@ from pyspark.sql.window import Window
 
 from brewlens.llm.common import stored
 from brewlens.llm.components import components
-from brewlens.llm.key_filter import build_filter, filter_column
+from brewlens.operators.key_filter import build_filter, filter_column
 from brewlens.llm.words import shingle_set
 
 SKETCH = 64

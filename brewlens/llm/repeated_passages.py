@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from brewlens.llm.batches import byte_blocks
 from brewlens.llm.common import stored
-from brewlens.llm.key_filter import build_filter
+from brewlens.operators.key_filter import build_filter
 from brewlens.llm.words import gram_hashes, word_parts
 
 WORDS = 50

@@ -18,3 +18,11 @@ def test_clean_lines_are_read_with_one_shuffle(spark, tmp_path):
     clean = pos_stream.read_clean_lines(spark, root)
     assert sorted((r.receipt_id, float(r.gross_amount), r.versions) for r in clean.collect()) == [(1, 6.0, 2), (2, 7.0, 1), (3, 2.0, 1)]
     assert clean._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+
+
+def test_counted_lines_keep_only_what_figures_need(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "hours")
+    _land(spark, landing, SALES)
+    pos_stream.hourly_revenue_stream(spark, landing, root, files_per_batch=3)
+    kept = set(spark.read.parquet(f"{root}/lines").columns)
+    assert kept == {"branch_id", "receipt_id", "line_no", "sold_at", "gross_amount", "discount_rate", "ingested_at", "day", "batch_id"}
