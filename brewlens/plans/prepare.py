@@ -146,18 +146,24 @@ def sales_fact_build(
         t.markets.select("market_id", "market_name", "region"), "market_id", "left"
     ).drop("market_id")
     prod = t.products.select("product_id", "category", "product_name")
-    lines = lines.join(geo, "branch_id", "left").join(prod, "product_id", "left")
+    lines = lines.select(
+        "branch_id", "receipt_id", "line_no", "member_id", "product_id", "sold_at", "quantity", "gross_amount", "discount_rate",
+        "channel", "month",
+    )
     mem = current_members(t.members).select("member_id", "segment", "tier")
     members = lines.where(F.col("member_id").isNotNull()).join(mem, "member_id", "left")
     guests = lines.where(F.col("member_id").isNull()).withColumn("segment", F.lit(None).cast("string")).withColumn(
         "tier", F.lit(None).cast("string")
     )
-    fact = members.unionByName(guests).select(
-        *[c for c in FACT_COLUMNS if c not in ("hour", "net_amount")],
+    # Names and derived columns come last: the shuffles by member and by month move none of them.
+    fact = members.unionByName(guests).hint("rebalance", "month")
+    fact = fact.join(geo, "branch_id", "left").join(prod, "product_id", "left").select(
+        *[c for c in FACT_COLUMNS if c not in ("sale_date", "hour", "net_amount")],
+        F.to_date("sold_at").alias("sale_date"),
         F.hour("sold_at").cast("int").alias("hour"),
-        money(F.col("net")).alias("net_amount"),
+        money(net_amount()).alias("net_amount"),
     )
-    write_partitions(fact.select(*[f.name for f in FACT.fields]), out, ("month",))
+    write_partitions(fact.select(*[f.name for f in FACT.fields]), out, ("month",), rebalance=False)
     return read_partitions(spark, out, FACT).select(*FACT_COLUMNS)
 
 

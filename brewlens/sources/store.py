@@ -72,17 +72,19 @@ def read_version(spark: SparkSession, root: str, schema: T.StructType | None = N
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet", overwrite: bool = True
+    df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet", overwrite: bool = True, rebalance: bool = True
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it
     holds. With ``overwrite=False`` an existing folder is an error.
 
     Rows are first brought together by partition, and large partitions are split again, so
-    the number of files follows the amount of data and a busy month has many writers."""
+    the number of files follows the amount of data and a busy month has many writers. Callers
+    that have done so at an earlier step, with fewer columns, pass ``rebalance=False``."""
     spark = df.sparkSession
     if not overwrite and path_exists(spark, path):
         raise FileExistsError(f"{path} exists; pass overwrite=True to replace the partitions written")
-    w = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    df = df.hint("rebalance", *partition_by) if rebalance else df
+    w = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite")
     if fmt == "csv":
         w = w.option("header", "true")
     w.format(fmt).save(path)

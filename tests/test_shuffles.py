@@ -11,6 +11,19 @@ from tests.made_up import line, tables
 from tests.test_stream_retries import SALES, _land
 
 
+def test_the_sales_fact_gets_its_names_after_the_last_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], prepare.write_partitions
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(prepare, "write_partitions", noted)
+    data = tables(spark, pos_lines=[line(1, "2024-03-05 09:10")], products=[{"product_id": 1, "product_name": "Mocha"}])
+    assert [r.product_name for r in prepare.sales_fact_build(spark, data, str(tmp_path / "fact")).collect()] == ["Mocha"]
+    assert plans[0].index("product_name") < plans[0].index("RebalancePartitions")
+
+
 def test_clean_lines_are_read_with_one_shuffle(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "clean")
     _land(spark, landing, [*SALES, SALES[0], (1, "2024-03-05 09:10", "2024-03-10 12:00", "6.00")])
