@@ -91,8 +91,9 @@ def write_partitions(
 
 
 def add_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Add the rows of ``df`` to a partitioned folder; what is stored stays as it is."""
-    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").parquet(path)
+    """Add the rows of ``df`` to a partitioned folder; what is stored stays as it is. Each task
+    writes its own rows, without a further shuffle, so ``df`` should come in few large tasks."""
+    df.write.partitionBy(*partition_by).mode("append").parquet(path)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

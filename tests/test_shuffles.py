@@ -24,6 +24,12 @@ def test_the_sales_fact_gets_its_names_after_the_last_shuffle(spark, tmp_path, m
     assert plans[0].index("product_name") < plans[0].index("RebalancePartitions")
 
 
+def test_added_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    rows = spark.range(0, 8, 1, 4).withColumn("month", F.lit(1))
+    add_partitions(rows, str(tmp_path / "t"), ("month",))
+    assert len(list((tmp_path / "t" / "month=1").glob("*.parquet"))) == 4
+
+
 def test_clean_lines_are_read_with_one_shuffle(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "clean")
     _land(spark, landing, [*SALES, SALES[0], (1, "2024-03-05 09:10", "2024-03-10 12:00", "6.00")])
