@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from brewlens.llm.common import stored
 from brewlens.llm.words import word_parts
+from brewlens.operators.key_filter import build_filter, filter_column
 
 PART_TEXTS = 4000  # texts that one part learns from, about
 PART_BYTES = 32 << 20
@@ -137,17 +138,23 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``rows, lang, toxic, mark`` of every labelled text outside fold 0: its word buckets and a
     hash of them, by which texts are dealt.
 
-    ``docs`` has doc_id, text and lang; ``labels`` has doc_id and toxic."""
+    ``docs`` has doc_id, text and lang; ``labels`` has doc_id and toxic. Texts meet their labels as
+    word buckets, and a Bloom filter of the labelled ids keeps the others out of that shuffle."""
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id") != 0))
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = stored(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    found = build_filter(known.select(key), known.count())
+    asked = docs.filter(fold("doc_id") != 0).filter(filter_column(docs, found, key, repeated=False))
+    asked = asked.select("doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [buckets(t).astype(np.uint16).tobytes() for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], ["rows", "lang", "toxic"])
+            rows = [buckets(t).astype(np.uint16).tobytes() for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), batch.column(2)], ["doc_id", "rows", "lang"])
 
-    joined = docs.filter(fold("doc_id") != 0).select("doc_id", "text", "lang").join(known, "doc_id")
-    texts = joined.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), "toxic").mapInArrow(hashed, "rows binary, lang string, toxic int")
+    texts = asked.mapInArrow(hashed, f"doc_id {asked.dtypes[0][1]}, rows binary, lang string")
+    # Labels grow with the documents, so they are never broadcast.
+    texts = texts.join(known.hint("merge"), "doc_id").select("rows", "lang", "toxic")
     return stored(texts.withColumn("mark", F.xxhash64("rows")), "labelled-texts")
 
 

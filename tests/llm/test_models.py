@@ -47,6 +47,19 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert toxicity.classify(docs, labels).join(labels, "doc_id").filter("predicted != toxic").count() == 0
 
 
+def test_texts_meet_their_labels_as_word_buckets(spark, monkeypatch):
+    plans, store = {}, toxicity.stored
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(toxicity, "stored", noted)
+    docs = spark.createDataFrame([(i, f"made up {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
+    assert toxicity.labelled_texts(docs, spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")).count() > 0
+    assert plans["labelled-texts"].index("Join") < plans["labelled-texts"].index("MapInArrow")
+
+
 def test_tree_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     parent, unary, edge = [-1, 0, 0, 1, 1, 2], rng.normal(0, 1, 6), rng.normal(0, 1, (2, 2))
