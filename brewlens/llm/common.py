@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlens.operators.key_filter import build_filter, filter_column
 from brewlens.session import new_work_dir
 
 
@@ -27,3 +28,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def whole(text: str | Column) -> Column:
     """The text column with null as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+
+def without(docs: DataFrame, gone: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows named in ``gone``: ``gone_id`` and ``text_key``, a hash of the text.
+
+    A Bloom filter finds the rows that may be named; only their texts are shuffled."""
+    gone = stored(gone.select("gone_id", "text_key").distinct(), "gone")
+    found = build_filter(gone.select(F.xxhash64("gone_id", "text_key")), gone.count())
+    text_key = F.xxhash64(docs[text_col])
+    maybe = filter_column(docs, found, F.xxhash64(docs[id_col], text_key), repeated=False)
+    match = docs[id_col].eqNullSafe(gone["gone_id"]) & (text_key == gone["text_key"])
+    # What goes grows with the documents, so it is never broadcast.
+    return docs.filter(~maybe).union(docs.filter(maybe).join(gone.hint("merge"), match, "left_anti"))

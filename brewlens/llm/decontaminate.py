@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brewlens.llm.common import stored, whole
+from brewlens.llm.common import stored, whole, without
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
@@ -142,7 +142,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     told apart by their texts."""
     own = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
     found = contamination(docs.select(own.alias("own"), F.col(text_col).alias("text")), benchmark, "own", "text", **options)
-    bad = found.filter("contaminated").select(F.col("doc_id.id").alias("bad_id"), F.col("doc_id.text_key").alias("text_key")).distinct()
-    # Once stored, the size of this table is known: while it is small, whole texts are not shuffled to meet it.
-    bad = stored(bad, "contaminated")
-    return docs.join(bad, docs[id_col].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs[text_col]) == bad["text_key"]), "left_anti")
+    bad = found.filter("contaminated").select(F.col("doc_id.id").alias("gone_id"), F.col("doc_id.text_key").alias("text_key"))
+    return without(docs, bad, id_col, text_col)

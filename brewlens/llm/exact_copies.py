@@ -78,11 +78,18 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they were."""
+    """``docs`` with one row of each group of equal texts, all columns as they were.
 
-    def group(rows: DataFrame) -> DataFrame:
-        first = F.min_by("doc", F.struct(F.isnull(f"doc.{id_col}"), F.col(f"doc.{id_col}"))).alias("doc")
-        return rows.filter(~F.col("maybe")).select("doc").union(rows.filter("maybe").groupBy("hash").agg(first).select("doc"))
+    Only hashes are stored. Those that do repeat fill a last filter, and the rows it finds are
+    the only ones whose texts are shuffled."""
 
-    hashed = docs.select(F.struct("*").alias("doc"), text_hash(text_col).alias("hash"))
-    return _by_range(hashed, "distinct", filter_bits, group).select("doc.*")
+    def group(rows: DataFrame) -> DataFrame:
+        return rows.filter("maybe").groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+
+    again = _by_range(docs.select(text_hash(text_col).alias("hash")), "repeated", filter_bits, group)
+    found = build_filter(again.select(F.xxhash64("hash")), again.count(), filter_bits)
+    rows = docs.select(F.struct("*").alias("doc"), text_hash(text_col).alias("hash"))
+    maybe = filter_column(rows, found, F.xxhash64("hash"), repeated=False)
+    first = F.min_by("doc", F.struct(F.isnull(f"doc.{id_col}"), F.col(f"doc.{id_col}"))).alias("doc")
+    kept = rows.filter(~maybe).select("doc").union(rows.filter(maybe).groupBy("hash").agg(first).select("doc"))
+    return kept.select("doc.*")

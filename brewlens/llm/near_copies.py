@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brewlens.llm.common import stored
+from brewlens.llm.common import stored, without
 from brewlens.llm.components import components
 from brewlens.operators.key_filter import build_filter, filter_column
 from brewlens.llm.words import shingle_set
@@ -277,5 +277,5 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each component, all columns as they were. Of rows that
     share an id, only those whose own text repeats another document's go."""
-    gone = _grouped(docs, id_col, text_col, **options).filter("not kept").select(F.col("doc_id").alias("gone_id"), "text_key").distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text_col]) == gone["text_key"]), "left_anti")
+    gone = _grouped(docs, id_col, text_col, **options).filter("not kept").select(F.col("doc_id").alias("gone_id"), "text_key")
+    return without(docs, gone, id_col, text_col)

@@ -7,8 +7,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewlens.llm import exact_copies, near_copies, repeated_passages
+from brewlens.llm.common import without
 
 SCHEMA = "doc_id long, text string, hash string, row long, dropped_id long, class string"
 
@@ -209,3 +211,20 @@ def test_empty_tables(spark):
         near_copies.drop_near_copies(none), repeated_passages.repeated_passages(none), repeated_passages.cut_repeats(none),
     ):
         assert result.count() == 0
+
+
+def test_exact_copies_are_dropped_without_storing_texts(spark, monkeypatch):
+    tables, store = [], exact_copies.stored
+    monkeypatch.setattr(exact_copies, "stored", lambda df, label: tables.append(df.columns) or store(df, label))
+    rows = [(3, "a  b"), (1, "a b"), (2, "c"), (None, "a\tb"), (4, None), (5, "")]  # made up
+    assert sorted(r.doc_id for r in exact_copies.drop_copies(_table(spark, rows)).collect()) == [1, 2, 4]
+    assert tables and all(set(t) <= {"hash", "key"} for t in tables)
+
+
+def test_only_texts_that_may_go_are_shuffled(spark):
+    docs = _table(spark, [(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, None), (3, None)])  # made up
+    gone = docs.filter("(doc_id = 1 and text = 'b') or (doc_id is null and text is null)").select(F.col("doc_id").alias("gone_id"), F.xxhash64("text").alias("text_key"))
+    left = without(docs, gone, "doc_id", "text")
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "a"), (1, "a"), (2, "a"), (3, "")]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Join")
