@@ -34,18 +34,21 @@ def branch_summary(spark: SparkSession, data, start: str = YEAR_START, end: str
     """Revenue, units, receipts, buyers, trading days and average ticket per branch.
 
     Lines are first reduced to receipt grain inside the partitions of the de-duplication
-    shuffle (hashed on branch and receipt), so the distinct counts work on receipts,
-    not on lines.
+    shuffle (hashed on branch and receipt). Receipts are counted there, so their numbers
+    aren't shuffled again; buyers and days are counted from receipts, not from lines.
     """
     t = as_tables(spark, data)
     lines = current_lines(t.pos_lines, start, end, by_receipt=True)
     receipts = lines.groupBy("branch_id", "receipt_id", "member_id", "sale_date").agg(
         F.sum("net").alias("net"), F.sum("quantity").alias("units")
     )
+    # A receipt with several members or days has several rows, of which one is counted.
+    row = F.row_number().over(Window.partitionBy("branch_id", "receipt_id").orderBy("sale_date"))
+    receipts = receipts.withColumn("counts", (row == 1) & F.col("receipt_id").isNotNull())
     per_branch = receipts.groupBy("branch_id").agg(
         F.sum("net").alias("revenue"),
         F.sum("units").alias("units"),
-        F.count_distinct("receipt_id").alias("receipts"),
+        F.count_if("counts").alias("receipts"),
         F.count_distinct("member_id").alias("buyers"),
         F.count_distinct("sale_date").alias("sale_days"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from brewlens.operators import versions
 from brewlens.plans import prepare
 from brewlens.sources import add_partitions
 from brewlens.streaming import pos_stream
@@ -45,3 +46,19 @@ def test_counted_lines_keep_only_what_figures_need(spark, tmp_path):
     pos_stream.hourly_revenue_stream(spark, landing, root, files_per_batch=3)
     kept = set(spark.read.parquet(f"{root}/lines").columns)
     assert kept == {"branch_id", "receipt_id", "line_no", "sold_at", "gross_amount", "discount_rate", "ingested_at", "day", "batch_id"}
+
+
+def test_tasks_for_receipts_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_LINES", 2)
+    data = tables(spark, pos_lines=[line(i, "2024-03-05 09:10") for i in range(1, 31)])
+    assert versions.current_lines(data.pos_lines, "2024-01-01", "2025-01-01", by_receipt=True).rdd.getNumPartitions() == 15
+
+
+def test_replaced_lines_are_looked_up_without_shuffling_all(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "close")
+    _land(spark, landing, [*SALES, (1, "2024-03-05 09:10", "2024-03-10 12:00", "6.00")])
+    pos_stream.daily_close_stream(spark, landing, root, files_per_batch=3)
+    counted = pos_stream._counted(spark, root)
+    assert sorted((r.receipt_id, float(r.gross_amount)) for r in counted.collect()) == [(1, 6.0), (2, 7.0), (3, 2.0)]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Join")
