@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from brewlens.llm.common import stored
 from brewlens.llm.words import word_parts
-from brewlens.operators.key_filter import build_filter, filter_column
+from brewlens.operators.key_filter import build_filter
 
 PART_TEXTS = 4000  # texts that one part learns from, about
 PART_BYTES = 32 << 20
@@ -130,6 +130,11 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray) ->
     return float((ends[cut] + ends[cut + 1]) / 2)
 
 
+def _each(column: pa.Array) -> Iterator:
+    """The column's values one by one: long texts are not all copied into Python at once."""
+    return (value.as_py() for value in column)
+
+
 def _unpack(rows: bytes) -> np.ndarray:
     return np.frombuffer(rows, np.uint16).reshape(-1, 2).astype(np.int32)
 
@@ -144,12 +149,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = stored(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
     key = F.xxhash64(F.col("doc_id").cast("string"))
     found = build_filter(known.select(key), known.count())
-    asked = docs.filter(fold("doc_id") != 0).filter(filter_column(docs, found, key, repeated=False))
-    asked = asked.select("doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+    asked = docs.filter(fold("doc_id") != 0).select("doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), key.alias("key"))
 
+    # Ids are looked up here and not in a filter of their own: a task then needs one Python process, not two.
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [buckets(t).astype(np.uint16).tobytes() for t in batch.column(1).to_pylist()]
+            batch = batch.filter(pa.array(shared.value.may_occur(batch.column(3).to_numpy())))
+            rows = [buckets(t).astype(np.uint16).tobytes() for t in _each(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), batch.column(2)], ["doc_id", "rows", "lang"])
 
     texts = asked.mapInArrow(hashed, f"doc_id {asked.dtypes[0][1]}, rows binary, lang string")
@@ -159,12 +166,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _word_counts(texts: DataFrame) -> pd.DataFrame:
-    """``lang, toxic, bucket, texts, uses``: how many texts hold a bucket, and how often it is a word's."""
+    """``lang, toxic, bucket, texts, uses``: how many texts hold a bucket, and how often it is a word's.
+
+    Each language has up to ``2 * BUCKETS`` rows, so they are collected as Arrow columns: as row
+    objects they would take about ten times the memory."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
-            for rows, lang, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+            for rows, lang, toxic in zip(*map(_each, batch.columns)):
                 held, uses = found.setdefault((lang, toxic), np.zeros((2, BUCKETS), np.int64))
                 rows = _unpack(rows)
                 held[np.unique(rows)] += 1
@@ -174,7 +184,7 @@ def _word_counts(texts: DataFrame) -> pd.DataFrame:
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(at), "toxic": pa.array([toxic] * len(at), pa.int32()), "bucket": pa.array(at, pa.int32()), "texts": counts[0, at], "uses": counts[1, at]})
 
     counts = texts.select("rows", "lang", "toxic").mapInArrow(count, "lang string, toxic int, bucket int, texts long, uses long")
-    return counts.groupBy("lang", "toxic", "bucket").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")).toPandas()
+    return counts.groupBy("lang", "toxic", "bucket").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")).toArrow().to_pandas()
 
 
 def _start(texts: DataFrame, n: tuple[int, int], names: list[str], seed: int) -> Model:
@@ -198,11 +208,11 @@ def _fit_weights(texts: DataFrame, model: Model, parts: int, seed: int) -> None:
     def learn(part: pd.DataFrame) -> pd.DataFrame:
         start, part = shared.value, part.sort_values(["mark", "toxic"])
         own = Model(start.embed.copy(), [w.copy() for w in start.filters], start.out.copy(), start.bias, start.languages, start.thresholds)
-        rows, rng = [_unpack(r) for r in part["rows"]], np.random.default_rng(seed)
+        rows, rng = part["rows"].to_numpy(), np.random.default_rng(seed)
         labels = part["toxic"].to_numpy(float)
         for epoch in range(EPOCHS):
             for i in rng.permutation(len(rows)):
-                own.learn(rows[i], labels[i], 0.05 / (1 + epoch))
+                own.learn(_unpack(rows[i]), labels[i], 0.05 / (1 + epoch))
         flat = np.concatenate([own.embed.ravel(), *(w.ravel() for w in own.filters), own.out, [own.bias]]).astype(np.float32)
         starts = range(0, len(flat), SLICE)
         return pd.DataFrame({"slice": [i // SLICE for i in starts], "part": part["part"].iloc[0], "texts": len(rows), "weights": [flat[i : i + SLICE].tobytes() for i in starts]})
@@ -228,9 +238,9 @@ def _set_thresholds(texts: DataFrame, model: Model) -> None:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_unpack(r) for r in batch.column(0).to_pylist()]
-            at = [round(min(max(shared.value.raw(r), -30.0), 30.0) / STEP) for r in rows]
-            yield pa.RecordBatch.from_arrays([pa.array([shared.value.language(r) for r in rows], pa.int32()), pa.array(at, pa.int32()), batch.column(1)], ["spoken", "at", "toxic"])
+            spoken = [shared.value.language(r) for r in map(_unpack, _each(batch.column(0)))]
+            at = [round(min(max(shared.value.raw(r), -30.0), 30.0) / STEP) for r in map(_unpack, _each(batch.column(0)))]
+            yield pa.RecordBatch.from_arrays([pa.array(spoken, pa.int32()), pa.array(at, pa.int32()), batch.column(1)], ["spoken", "at", "toxic"])
 
     rated = texts.select("rows", "toxic").mapInArrow(rate, "spoken int, at int, toxic int")
     bins = rated.groupBy("spoken", "at").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
@@ -274,7 +284,7 @@ def score_texts(docs: DataFrame, model: Model | None, id_col: str = "doc_id", te
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            scores = [known.score(buckets(t)) if known else 0.0 for t in batch.column(1).to_pylist()]
+            scores = [known.score(buckets(t)) if known else 0.0 for t in _each(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return rows.mapInArrow(work, f"doc_id {rows.dtypes[0][1]}, score double")
@@ -290,10 +300,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows scored 0.5 or more, all columns as they were."""
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 
-    @F.pandas_udf("boolean")
-    def clean(texts):
-        import pandas as pd
-
-        return pd.Series([shared.value is None or shared.value.score(buckets(t)) < 0.5 for t in texts], dtype=bool)
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value is None or shared.value.score(buckets(t)) < 0.5 for t in _each(texts)], pa.bool_())
 
     return docs.filter(clean("text"))

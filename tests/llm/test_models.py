@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def test_toxicity_without_labels_or_texts(spark):
     assert toxicity.classify(docs.filter("false"), labels).count() == 0
 
 
+def test_word_counts_reach_the_driver_without_an_object_for_each(spark):
+    # Made-up texts that hold every word bucket, in two languages and both classes.
+    every = np.repeat(np.arange(toxicity.BUCKETS, dtype=np.uint16), 2).tobytes()
+    texts = spark.createDataFrame([(every, lang, toxic) for lang in ("de", "en") for toxic in (0, 1)], "rows binary, lang string, toxic int")
+    tracemalloc.start()
+    counts = toxicity._word_counts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) == 4 * toxicity.BUCKETS and (counts[["texts", "uses"]] == 1).all(None)
+    assert peak < 100 * len(counts)
+
+
 def test_toxicity_learns_from_every_labelled_text(spark):
     # Made-up texts; every tenth is labelled toxic and holds the word that marks it.
     toxic = (F.col("id") % 10 == 0).cast("int")
@@ -58,6 +71,7 @@ def test_texts_meet_their_labels_as_word_buckets(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"made up {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
     assert toxicity.labelled_texts(docs, spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")).count() > 0
     assert plans["labelled-texts"].index("Join") < plans["labelled-texts"].index("MapInArrow")
+    assert "EvalPython" not in plans["labelled-texts"]  # a second Python process for each task
 
 
 def test_tree_marginals_equal_enumeration():
