@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.operators.key_filter import build_filter, filter_column
 from brewlens.session import new_work_dir
 
+BITS_PER_ROW = 16
+MOST_BITS = 1 << 26  # a million rows of 64 bits: what is broadcast never exceeds this
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,11 +35,21 @@ def whole(text: str | Column) -> Column:
 def without(docs: DataFrame, gone: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows named in ``gone``: ``gone_id`` and ``text_key``, a hash of the text.
 
-    A Bloom filter finds the rows that may be named; only their texts are shuffled."""
+    Each named row sets one bit of a small table, 64 bits to a row. Rows of ``docs`` whose bit
+    isn't set surely stay; only the texts of the others are shuffled."""
     gone = stored(gone.select("gone_id", "text_key").distinct(), "gone")
-    found = build_filter(gone.select(F.xxhash64("gone_id", "text_key")), gone.count())
+    bits = min(max(gone.count(), 4) * BITS_PER_ROW, MOST_BITS)
+
+    def place(row_id: Column, text_key: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(row_id, text_key), F.lit(bits))
+        return F.shiftright(bit, 6), bit.bitwiseAND(63).cast("int")
+
+    word, bit = place(gone["gone_id"], gone["text_key"])
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    table = F.broadcast(gone.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask")))
     text_key = F.xxhash64(docs[text_col])
-    maybe = filter_column(docs, found, F.xxhash64(docs[id_col], text_key), repeated=False)
+    word, bit = place(docs[id_col], text_key)
+    maybe = (word == table["word"]) & (F.getbit(table["mask"], bit) == 1)
     match = docs[id_col].eqNullSafe(gone["gone_id"]) & (text_key == gone["text_key"])
     # What goes grows with the documents, so it is never broadcast.
-    return docs.filter(~maybe).union(docs.filter(maybe).join(gone.hint("merge"), match, "left_anti"))
+    return docs.join(table, maybe, "left_anti").union(docs.join(table, maybe, "left_semi").join(gone.hint("merge"), match, "left_anti"))

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from brewlens.llm import exact_copies, near_copies, repeated_passages
+from brewlens.llm import common, exact_copies, near_copies, repeated_passages
 from brewlens.llm.common import without
 
 SCHEMA = "doc_id long, text string, hash string, row long, dropped_id long, class string"
@@ -228,3 +228,13 @@ def test_only_texts_that_may_go_are_shuffled(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "a"), (1, "a"), (2, "a"), (3, "")]
     plan = left._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Union") < plan.index("Join")
+
+
+@pytest.mark.parametrize("most_bits", [common.MOST_BITS, 100, 1])
+def test_named_rows_go_however_small_the_bit_table_is(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(common, "MOST_BITS", most_bits)
+    docs = spark.range(2000).select(F.col("id").alias("word"), F.concat(F.lit("text "), F.col("id") % 7).alias("mask"))
+    gone = docs.filter("word % 3 = 0").select(F.col("word").alias("gone_id"), F.xxhash64("mask").alias("text_key"))
+    left = without(docs, gone, "word", "mask")
+    assert left.columns == docs.columns
+    assert sorted(r.word for r in left.collect()) == [i for i in range(2000) if i % 3]

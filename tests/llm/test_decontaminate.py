@@ -53,6 +53,15 @@ def test_matches_equal_a_plain_search(spark):
     assert sorted(str(r.text) for r in clean.collect()) == sorted(str(t) for _, t in docs if not _search(t, items)[-1])
 
 
+def test_contaminated_rows_are_dropped_by_dataframe_operations(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four five"), (None, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([("q", "two three")], "item_id string, text string")
+    clean = decontaminate.drop_contaminated(docs, bench)
+    assert sorted(str(r.doc_id) for r in clean.collect()) == ["2", "None"]
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_close_words_are_a_proximity_match(spark):
     passage = [f"p{i}" for i in range(13)]
     docs = spark.createDataFrame([(1, " ".join(passage[:6] + ["extra"] + passage[6:])), (2, "p0 and nothing else")], "doc_id long, text string")
